@@ -1,2 +1,82 @@
-def scan_csv(*a, **k):
-    raise NotImplementedError
+"""Plain (unzipped) CSV report files.
+
+Large plain files are split across read tasks by Spark's CSV reader. Columns are bound by each
+file's own header line, and every data line keeps its position in its file:
+
+* each row carries its file, the start offset of the split it was read from, and a
+  ``monotonically_increasing_id`` that counts consecutively within a task, so a row's
+  position within its split is its id minus the split's smallest id;
+* a split's first line in the file is the number of lines in the file's earlier splits, a
+  running sum over one small row per split;
+* the header is line 0 of the split that starts the file; its names give, per file, the
+  position of each report column.
+
+No task ever holds a whole file, and only per-split and per-file figures are grouped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from seatrack.schema import HEADER_TO_COLUMN, REPORT_COLUMNS
+from seatrack.sources.archives import type_reports
+
+_COLUMN_TO_HEADER = {c: h for h, c in HEADER_TO_COLUMN.items()}
+
+
+def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> DataFrame:
+    """Report rows of plain CSV files: file_name (the file's base name), line_no (1-based data
+    line) and the 26 report columns typed, with missing values as NULL, and ``extra``
+    (always NULL here)."""
+    reader = (
+        spark.read.option("header", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "false")
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("mode", "PERMISSIVE")
+    )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    text = reader.csv(paths)
+    fields = text.columns
+    rows = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        F.array(*[F.col(c) for c in fields]).alias("values"),
+    )
+    splits = rows.groupBy("path", "split").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")
+    )
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    splits = splits.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = rows.join(splits.select("path", "split", "first_id", "first_line"), ["path", "split"])
+    numbered = numbered.withColumn(
+        "line_no", (F.col("first_line") + F.col("id") - F.col("first_id")).cast("long")
+    )
+    headers = numbered.where(F.col("line_no") == 0).select(
+        "path",
+        *[
+            F.array_position("values", _COLUMN_TO_HEADER[c]).cast("int").alias(f"_at_{c}")
+            for c in REPORT_COLUMNS
+        ],
+    )
+    data = numbered.where(F.col("line_no") > 0).join(headers, "path")
+    raw = data.select(
+        "file_name",
+        "line_no",
+        *[
+            F.when(F.col(f"_at_{c}") > 0, F.get("values", F.col(f"_at_{c}") - 1)).alias(c)
+            for c in REPORT_COLUMNS
+        ],
+        F.lit(None).cast("string").alias("extra"),
+    )
+    return type_reports(raw)

@@ -1 +1,5 @@
 """Structured Streaming loader for arriving report archives."""
+
+from seatrack.streaming.stream import archive_loader, stream_archives
+
+__all__ = ["archive_loader", "stream_archives"]
