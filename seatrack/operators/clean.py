@@ -45,7 +45,11 @@ def position_ok(latitude: Column) -> Column:
 
 
 def filter_positions(reports: DataFrame) -> DataFrame:
-    """Rows whose latitude passes :func:`position_ok`; repeats kept, longitude untested."""
+    """Rows whose latitude passes :func:`position_ok`; repeats kept, longitude untested.
+
+    NaN and NULL both fail ``<= 90``, so the test gives the same rows on raw and on normalised
+    reports. Applied to raw rows it reaches the Parquet scan as a pushed filter.
+    """
     return reports.where(position_ok(F.col("latitude")))
 
 
@@ -87,10 +91,9 @@ def clean_reports(reports: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     """Normalised rows that pass the position test, first of each exact repeat in a batch.
 
     Output columns: file_name, chunk, line_no and the 26 report columns. The position filter
-    runs before the aggregation and is pushed into the Parquet scan.
+    runs first, on the raw column, so it is pushed into the Parquet scan.
     """
-    normalised = normalise_reports(reports)
-    kept = filter_positions(normalised)
+    kept = normalise_reports(filter_positions(reports))
     groups = dedup_groups(kept, chunk_rows)
     extra = ["extra"] if "extra" in groups.columns else []
     return groups.select("file_name", "chunk", "line_no", *REPORT_COLUMNS, *extra)

@@ -42,7 +42,7 @@ def missing_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def filter_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Reports passing the position test (latitude at most 90), repeats kept."""
     reports = read_reports(spark, folder).select("file_name", "line_no", "latitude", "longitude")
-    kept = C.filter_positions(C.normalise_reports(reports))
+    kept = C.normalise_reports(C.filter_positions(reports))
     return kept.select("file_name", "line_no", "latitude", "longitude")
 
 
