@@ -64,15 +64,29 @@ def _report_key_columns(reports: DataFrame) -> list[str]:
     return [c for c in REPORT_COLUMNS if c in reports.columns] + extra
 
 
+STATION_KEYS = ["file_name", "chunk", "mmsi"]
+
+
+def cluster_by_station(keyed: DataFrame) -> DataFrame:
+    """Hash-partitions rows by batch and station (file_name, chunk, mmsi).
+
+    Every later per-station step groups by keys that include these three -- exact repeats,
+    vessel profiles, segments, distinct messages -- so this one shuffle serves them all and
+    Spark plans no further exchange for them. A key never holds more than one chunk's lines,
+    so even a station that sends a large share of the feed gives bounded partitions.
+    """
+    return keyed.repartition(*STATION_KEYS)
+
+
 def dedup_groups(normalised: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Groups of rows equal in every report column within one batch.
 
     Returns file_name, chunk, the report columns, ``line_no`` of the group's first line and
-    ``copies``, its number of rows. NULLs compare equal, text compares exactly. The grouping
-    is one hash aggregation: Spark combines repeats map-side before the shuffle, so the
-    shuffle carries each distinct report of a task once.
+    ``copies``, its number of rows. NULLs compare equal, text compares exactly. The rows are
+    clustered by batch and station first (:func:`cluster_by_station`), which also satisfies
+    the grouping, so the whole cleaning costs one shuffle.
     """
-    keyed = with_chunk(normalised, chunk_rows)
+    keyed = cluster_by_station(with_chunk(normalised, chunk_rows))
     return keyed.groupBy("file_name", "chunk", *_report_key_columns(keyed)).agg(
         F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies")
     )

@@ -19,6 +19,7 @@ from seatrack.operators import messages as M
 from seatrack.operators import trajectories as TR
 from seatrack.operators import vessels as V
 from seatrack.schema import REPORT_COLUMNS
+from seatrack.session import checkpoint_root
 from seatrack.sources.tables import (
     read_country_sheet,
     read_prior_countries,
@@ -79,8 +80,16 @@ def _entries(spark: SparkSession, folder: str, cleaned: DataFrame | None = None)
 
 
 def _dictionaries(spark: SparkSession, folder: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """All three dictionaries after the load, computed once and checkpointed.
+
+    The dictionaries are small, but each lookup join would otherwise repeat the whole
+    sub-plan that finds new names (a scan and several aggregations of the reports), pruned
+    differently each time so that no exchange could be reused. Checkpointing to the shared
+    checkpoint folder computes it once and hands the joins a table of known size.
+    """
+    checkpoint_root(spark)
     stored = read_prior_dictionaries(spark, folder)
-    return D.all_dictionaries(stored, _entries(spark, folder, cleaned))
+    return D.all_dictionaries(stored, _entries(spark, folder, cleaned)).checkpoint(eager=True)
 
 
 def _dictionary_table(spark: SparkSession, folder: str, dictionary: str) -> DataFrame:
