@@ -88,3 +88,10 @@ def test_unknown_archive_fails_without_writing(spark, small):
 
     with pytest.raises(FileNotFoundError):
         load_archive(spark, small, "no_such_file.zip")
+
+
+def test_reading_the_store_back_gives_enriched_messages(spark, small, file_by_file):
+    from seatrack.plans.load import enriched_messages
+
+    got = enriched_messages(file_by_file).collect()
+    assert not diff(got, jobs.message_enriched(spark, small).collect())
