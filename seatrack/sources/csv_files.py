@@ -58,7 +58,11 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = rows.join(splits.select("path", "split", "first_id", "first_line"), ["path", "split"])
+    # One row per split and one per file: bounded by the file listing Spark plans from, so
+    # they are broadcast. A shuffle join on the file instead would send a whole file to one
+    # task.
+    offsets = F.broadcast(splits.select("path", "split", "first_id", "first_line"))
+    numbered = rows.join(offsets, ["path", "split"])
     numbered = numbered.withColumn(
         "line_no", (F.col("first_line") + F.col("id") - F.col("first_id")).cast("long")
     )
@@ -69,7 +73,7 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
             for c in REPORT_COLUMNS
         ],
     )
-    data = numbered.where(F.col("line_no") > 0).join(headers, "path")
+    data = numbered.where(F.col("line_no") > 0).join(F.broadcast(headers), "path")
     raw = data.select(
         "file_name",
         "line_no",
