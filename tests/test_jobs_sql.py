@@ -1,11 +1,11 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB does."""
+"""Every job with an SQL statement of its result gives the same rows as DuckDB does."""
 
 from __future__ import annotations
 
 import pytest
 
 from seatrack.plans import jobs
-from seatrack.plans.reference_sql import statements
+from seatrack.plans.sql_statements import statements
 from tests.compare import diff, duckdb_rows
 
 JOBS = [n for n in sorted(statements()) if hasattr(jobs, n)]
