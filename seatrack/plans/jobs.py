@@ -222,3 +222,13 @@ def trajectory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What path each vessel took: vertex count and first and last time of its line."""
     return TR.line_summary(_pieces(spark, folder))
 
+
+
+# ---------------------------------------------------------------- activity
+
+
+def vessel_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel and day: reports, first and last time, distance sailed, hours under way."""
+    from seatrack.operators.activity import daily_activity
+
+    return daily_activity(_timed(spark, folder))
