@@ -54,8 +54,14 @@ def plain_number(x: Column) -> Column:
             )
         )
     )
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when((x < 0) & (body != "0"), F.lit("-")).otherwise(F.lit("")), body)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    # Fast paths first: whole numbers (all times, many positions) print as integers, and
+    # Spark's own text is already plain when it has no exponent.
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when((x == F.floor(x)) & (F.abs(x) < 1e15), x.cast("long").cast("string"))
+        .when(~text.contains("E"), F.concat(sign, text))
+        .otherwise(F.concat(F.when(body != "0", sign).otherwise(F.lit("")), body))
     )
 
 
