@@ -25,3 +25,17 @@ def test_no_python_in_table_jobs(spark, small):
 def test_cleaning_is_one_shuffle(spark, small):
     text = plan_text(jobs.clean_reports(spark, small))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_per_station_steps_reuse_the_cleaning_shuffle(spark, small):
+    from seatrack.operators import clean as C
+    from seatrack.operators import messages as M
+    from seatrack.operators import trajectories as TR
+    from seatrack.operators import vessels as V
+    from seatrack.sources.tables import read_reports
+
+    timed = C.with_times(C.clean_reports(read_reports(spark, small)))
+    for df in (V.first_values(timed), TR.segments(timed), M.batch_messages(timed)):
+        text = plan_text(df)
+        assert text.count("Exchange hashpartitioning") == 1
+        assert "REPARTITION_BY_COL" in text
