@@ -15,60 +15,66 @@ from tokenizers import Tokenizer
 from seatrack.llm.text import blocks
 
 #: Words whose ids a task remembers; a full memory is emptied.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Tokens that one packing task places; each task leaves at most a few sequences part-filled.
 TOKENS_PER_TASK = 1 << 26
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordIds(dict):
     """Token ids of words by their UTF-8 form, as little-endian unsigned 32-bit numbers.
 
-    Texts repeat words, so most are looked up instead of tokenized. The parts of a word that
-    the tokenizer splits off are remembered too.
+    Texts repeat words, so most are looked up instead of tokenized. Capitals and a point or
+    comma at the end are taken off first, as they make new words of known ones.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        text = self.tokenizer.normalizer.normalize_str(word.decode())
-        ids = b"".join([self.part(x) for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
+        lower, model = word.lower(), self.tokenizer.model
+        if lower != word:
+            ids = self[lower]
+        elif word.isalpha():
+            ids = _packed([x.id for x in model.tokenize(word.decode())])
+        elif word[-1:] in (b".", b",") and word[:-1].decode().isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = self.tokenizer.normalizer.normalize_str(word.decode())
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            ids = _packed([x.id for part, _ in parts for x in model.tokenize(part)])
         self[word] = ids
         return ids
 
-    def part(self, part: str) -> bytes:
-        if (ids := self.parts.get(part)) is None:
-            if len(self.parts) >= REMEMBERED:
-                self.parts.clear()
-            ids = self.parts[part] = _packed([x.id for x in self.tokenizer.model.tokenize(part)])
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
 
 class Encoder:
     """``tokenizer.encode`` without special tokens, word by word where that gives the same ids."""
 
+    #: Texts that only a tokenizer which ignores case and white space encodes word by word.
+    TRIALS = ("Two  words, apart.\n", " don't 1st\tW\u00d6RTER, x2.. (\u00e9t\u00e9.)")
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.words = WordIds(self.tokenizer)
         self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        # Only a tokenizer that drops white space treats words alone as it does in a text.
-        self.by_word = self.whole("two  words\n") == self.whole("two") + self.whole("words")
+        parts = self.tokenizer.normalizer and self.tokenizer.pre_tokenizer
+        self.by_word = bool(parts) and all(self.joined(x) == self.whole(x) for x in self.TRIALS)
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or any(x in text for x in self.added):
-            return self.whole(text)
+    def joined(self, text: str) -> bytes:
         return b"".join([self.words[x] for x in text.encode().split()])
 
+    def encode(self, text: str) -> bytes:
+        special = not self.by_word or any(x in text for x in self.added)
+        return self.whole(text) if special else self.joined(text)
+
 
 def tokenize(
     docs: DataFrame, tokenizer: str, end_id: int, max_length: int = 4096, doc_id: str = "doc_id", text: str = "text"
@@ -102,14 +108,15 @@ def tokenize(
     )
 
 
-def pack(pieces: DataFrame, max_length: int = 4096, open_sequences: int = 1024) -> DataFrame:
+def pack(pieces: DataFrame, max_length: int = 4096, open_sequences: int = 1 << 14) -> DataFrame:
     """Place pieces in sequences: the columns of ``pieces`` with ``sequence_id`` and ``offset``.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``max_length``); it is read twice,
-    so it should be a stored or checkpointed table without the token ids. Pieces arrive in an
-    order that a hash decides and go to the open sequence that they fill best. When
-    ``open_sequences`` are open and none has room, the fullest closes. Each task packs about 64
-    million tokens, so the number of tasks grows with the corpus and a task's memory does not.
+    so it should be a stored or checkpointed table without the token ids. A hash deals the pieces
+    to tasks of about 64 million tokens, so the number of tasks grows with the corpus and a
+    task's memory does not. There they arrive from long to short, and each goes to the open
+    sequence that it fills best. When ``open_sequences`` are open and none has room, the
+    fullest closes.
     An empty table gives an empty result; equal pieces are placed one by one.
     """
     total = pieces.agg(F.sum("length")).first()[0] or 0
@@ -126,7 +133,7 @@ def pack(pieces: DataFrame, max_length: int = 4096, open_sequences: int = 1024)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
         pieces.repartition(max(1, round(total / TOKENS_PER_TASK)), order)
-        .sortWithinPartitions(order, "doc_id", "piece")
+        .sortWithinPartitions(F.desc("length"), order, "doc_id", "piece")
         .mapInArrow(place, f"{schema}, sequence_id long, offset long")
     )
 
