@@ -67,8 +67,8 @@ class Crf:
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probabilities of the languages, given its whole text."""
-        if not len(words.codes):
-            return np.zeros((0, len(self.languages)))
+        if not len(words.codes) or not self.languages:
+            return np.zeros((len(words.codes), len(self.languages)))
         return forward_backward(self.emissions(words.spellings)[words.codes], words.bounds, self.transitions)[0]
 
 
