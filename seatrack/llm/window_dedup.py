@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatrack.llm.text import Words, blocks, words_of
-from seatrack.session import new_work_dir
 
-#: Counters of the sketch: the filter of repeated ones is 32 MB at any corpus size.
-CELLS = 1 << 28
-#: The sketch is merged in this many parts.
-PARTS = 256
+#: Counters of the sketch, which give two filters of 32 MB at any corpus size, and of each part
+#: that is merged by itself.
+CELLS, PART = 1 << 28, 1 << 16
+#: A window in more documents than this is not gathered in one task.
+FREQUENT = (1 << 16) - 2
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -47,56 +46,56 @@ def anchors_of(words: Words, size: int) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A partition's sketch: each part's counted cells, ascending, repeated ones twice."""
+    """A partition's sketch: for each part its cells and their counts, 16 bits each."""
     found = []
     for batch in blocks(batches, "text"):
         words = words_of(batch.column("text"))
         _, inside = windows_of(words, size, _MIX[0])
-        cells, text = anchors_of(words, size)[inside].astype(np.uint32), words.text_of()[: len(inside)][inside]
-        new = np.ones(len(cells), bool)
-        new[1:] = (cells[1:] != cells[:-1]) | (text[1:] != text[:-1])
-        found.append(cells[new])
+        cells, text = anchors_of(words, size)[inside], words.text_of()[: len(inside)][inside]
+        once = text.astype(np.uint64) * np.uint64(CELLS) + cells  # each text counts a cell once
+        once = np.unique(once[np.flatnonzero(np.diff(once, prepend=once[:1] + np.uint64(1)))])
+        found.append((once % np.uint64(CELLS)).astype(np.uint32))
     if found:
-        cells = np.sort(np.concatenate(found))
-        third = np.zeros(len(cells), bool)
-        third[2:] = cells[2:] == cells[:-2]
-        cells = cells[~third]
-        cuts = np.searchsorted(cells, np.arange(PARTS + 1, dtype=np.int64) * (CELLS // PARTS))
-        parts = [cells[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "cells": parts})
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        packed = cells % np.uint32(PART) | np.minimum(counts, FREQUENT + 1).astype(np.uint32) << np.uint32(16)
+        cuts = np.searchsorted(cells, np.arange(0, CELLS + 1, PART))
+        parts = [packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "cells": parts})
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bitmaps of the cells counted twice or more; rows come sorted by part."""
-    size = CELLS // PARTS
-    part, once, twice = None, np.zeros(size, bool), np.zeros(size, bool)
+    """Bitmaps of the cells with repeated and with frequent windows; rows come sorted by part."""
+    part, counts = None, np.zeros(PART, np.int64)
 
     def merged() -> pa.RecordBatch:
-        bits = np.packbits(twice, bitorder="little").tobytes()
-        return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": [bits]})
+        bits = [[np.packbits(counts > most, bitorder="little").tobytes()] for most in (1, FREQUENT)]
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *map(pa.array, bits)], ["part", "repeated", "frequent"])
 
     for batch in batches:
         for row in range(batch.num_rows):
             if (now := batch.column("part")[row].as_py()) != part:
                 if part is not None:
                     yield merged()
-                part, once, twice = now, np.zeros(size, bool), np.zeros(size, bool)
-            cells = np.frombuffer(batch.column("cells")[row].as_buffer(), np.uint32) - np.uint32(part * size)
-            twice[cells[1:][cells[1:] == cells[:-1]]] = True
-            twice[cells[once[cells]]] = True
-            once[cells] = True
+                part, counts = now, np.zeros(PART, np.int64)
+            packed = np.frombuffer(batch.column("cells")[row].as_buffer(), np.uint32)
+            counts[packed % np.uint32(PART)] += packed >> np.uint32(16)
     if part is not None:
         yield merged()
 
 
-def repeated_cells(texts: DataFrame, size: int) -> np.ndarray:
-    """The merged sketch of all texts as a bitmap of cells that may hold a repeated window."""
+def merged_sketch(texts: DataFrame, size: int) -> np.ndarray:
+    """Two bitmaps of cells: those that may hold a repeated window, and a frequent one."""
     sketches = texts.mapInArrow(lambda x: _sketch(x, size), "part int, cells binary")
-    merged = sketches.repartition("part").sortWithinPartitions("part").mapInArrow(_merge, "part int, bits binary")
-    bitmap = np.zeros((PARTS, CELLS // PARTS // 8), np.uint8)
-    for row in merged.toLocalIterator():
-        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.ravel()
+    merged = sketches.repartition("part").sortWithinPartitions("part")
+    bitmaps = np.zeros((2, CELLS // PART, PART // 8), np.uint8)
+    for row in merged.mapInArrow(_merge, "part int, repeated binary, frequent binary").toLocalIterator():
+        bitmaps[0, row.part] = np.frombuffer(row.repeated, np.uint8)
+        bitmaps[1, row.part] = np.frombuffer(row.frequent, np.uint8)
+    return bitmaps.reshape(2, -1)
+
+
+def _marked(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
 def repeated_windows(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -104,35 +103,39 @@ def repeated_windows(docs: DataFrame, size: int, doc_id: str = "doc_id", text: s
 
     Windows are ``size`` consecutive words of one document. A count-min sketch of all windows
     is merged from the partitions' sketches. It overestimates, so no repeated window is lost,
-    and only the windows it takes for repeated are grouped, by 128-bit hashes. A fuller sketch
-    lets more windows through and changes no result.
+    and only the windows it takes for repeated are grouped, by 96-bit hashes. A fuller sketch
+    lets more windows through and changes no result. Windows in up to 65,534 documents meet
+    in one task; the first document of a more frequent one is combined before the shuffle and
+    joined back, so that it doesn't fill a task.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     spark = docs.sparkSession
-    repeated = spark.sparkContext.broadcast(repeated_cells(named.select("text"), size))
+    sketch = spark.sparkContext.broadcast(merged_sketch(named.select("text"), size))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = repeated.value
+    def candidates(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             words = words_of(batch.column("text"))
             first, inside = windows_of(words, size, _MIX[0])
             cells = anchors_of(words, size)
-            at = np.flatnonzero(inside & (bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1 > 0))
+            at = np.flatnonzero(inside & _marked(sketch.value[0], cells))
+            at = at[_marked(sketch.value[1], cells[at]) == frequent]
             second, _ = windows_of(words, size, _MIX[1])
             row = words.text_of()[at]
             columns = {
                 "h1": first[at].view(np.int64),
-                "h2": second[at].view(np.int64),
+                "h2": (second[at] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                 "doc_id": batch.column("doc_id").take(pa.array(row)),
                 "start": (at - words.bounds[row]).astype(np.int32),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    path = new_work_dir(spark, "windows")
-    named.mapInArrow(candidates, "h1 long, h2 long, doc_id long, start int").write.parquet(path)
-    windows = spark.read.parquet(path)
-    first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    later = windows.join(first.where("first_doc < last_doc"), ["h1", "h2"]).where("doc_id > first_doc")
+    # Windows are found anew for each use, as that is cheaper than keeping them.
+    rare, frequent = (
+        named.mapInArrow(lambda x, f=f: candidates(x, f), "h1 long, h2 int, doc_id long, start int") for f in (False, True)
+    )
+    rare = rare.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("h1", "h2")))
+    frequent = frequent.join(frequent.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc")), ["h1", "h2"])
+    later = rare.unionByName(frequent).where("doc_id > first_doc")
     return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 

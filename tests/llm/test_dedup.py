@@ -96,6 +96,6 @@ def test_components_of_chains_stars_and_odd_links(spark):
 
 def test_a_very_frequent_passage_is_removed_like_others(spark):
     passage = " ".join(f"p{k}" for k in range(15))
-    rows = [(d, f"own{d} {passage} end{d}") for d in range(1100)]
-    result = drop_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string"))
+    docs = spark.range(70_000).selectExpr("id AS doc_id", f"concat('own', id, ' {passage} end', id) AS text")
+    result = drop_repeated_windows(docs).select("doc_id", "n_removed").distinct()
     assert {(r.doc_id > 0, r.n_removed) for r in result.collect()} == {(False, 0), (True, 15)}
