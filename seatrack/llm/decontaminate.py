@@ -21,7 +21,7 @@ from seatrack.llm.text import Words, blocks, words_of
 #: Items that one pass over the corpus searches; more items take more passes.
 ITEMS_PER_PASS = 20_000
 #: Steps that one hash samples, and hashes of each window.
-SAMPLED_STEPS = 4
+SAMPLED_STEPS = 5
 REPETITIONS = 4
 _FILTER_BITS = 22
 
@@ -38,7 +38,7 @@ def find_items(
 
     ``items`` has ``item_id`` and ``text``. Texts are compared without ASCII punctuation and
     case (A-Z). An item is found where some passage of a document differs from it in at most
-    1 - ``min_similarity`` of the item's characters, insertions, deletions and substitutions
+    1 - ``min_similarity`` of the item's words, insertions, deletions and substitutions
     counted alike; the best passage of each document is returned. Candidates come from hashes
     that find an unchanged item always and an edited one with a probability that rises with
     every window it covers; each is verified exactly, so nothing else is returned.
@@ -90,8 +90,8 @@ class Walks:
             yield result
 
 
-def _symbols(words: Words, longest: int) -> np.ndarray:
-    return np.concatenate([words.hashes(), np.zeros(2 * longest, np.uint64)])
+def _padded(hashes: np.ndarray, window: int) -> np.ndarray:
+    return np.concatenate([hashes, np.zeros(2 * window, np.uint64)])
 
 
 @dataclass
@@ -99,7 +99,7 @@ class ItemIndex:
     """The searched items, and for each window length their hashes with item and offset."""
 
     ids: list[int | None]
-    texts: list[str]
+    words: list[np.ndarray]
     tables: list[tuple[Walks, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     min_similarity: float
 
@@ -108,8 +108,7 @@ class ItemIndex:
         column = items.column("text").combine_chunks()
         column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
         words = words_of(column, folded=True)
-        n_words = np.diff(words.bounds)
-        texts = [" ".join(_spelled(words, i)) for i in range(len(n_words))]
+        n_words, symbols = np.diff(words.bounds), words.hashes()
         by_walk: dict[tuple[int, int], list[int]] = {}
         for item, n in enumerate(n_words.tolist()):
             if n >= min_words:
@@ -122,20 +121,21 @@ class ItemIndex:
             offsets = [np.arange(n_words[i] - window + 1) for i in members]
             item = np.repeat(members, [len(x) for x in offsets])
             offset = np.concatenate(offsets)
-            hashes = list(walks.hashes(_symbols(words, window), words.bounds[item] + offset))
+            hashes = list(walks.hashes(_padded(symbols, window), words.bounds[item] + offset))
             order = np.argsort(every := np.concatenate(hashes))
             every = every[order]
             marks = np.zeros(1 << _FILTER_BITS, bool)
             marks[every >> np.uint64(64 - _FILTER_BITS)] = True
             item, offset = np.tile(item, REPETITIONS)[order], np.tile(offset, REPETITIONS)[order]
             tables.append((walks, marks, every, item, offset))
-        return ItemIndex(items.column("item_id").to_pylist(), texts, tables, min_similarity)
+        by_item = np.split(symbols, words.bounds[1:-1])
+        return ItemIndex(items.column("item_id").to_pylist(), by_item, tables, min_similarity)
 
-    def candidates(self, words: Words) -> np.ndarray:
+    def candidates(self, words: Words, hashes_of_words: np.ndarray) -> np.ndarray:
         """Distinct rows of text, item and the word that the item would begin at."""
         text_of, found = words.text_of(), [np.zeros((0, 3), np.int64)]
         for walks, marks, hashes, items, offsets in self.tables:
-            symbols, starts = _symbols(words, walks.window), np.arange(0, len(words.codes), walks.stride)
+            symbols, starts = _padded(hashes_of_words, walks.window), np.arange(0, len(words.codes), walks.stride)
             for seen in walks.hashes(symbols, starts):
                 hit = np.flatnonzero(marks[seen >> np.uint64(64 - _FILTER_BITS)])
                 low, high = (np.searchsorted(hashes, seen[hit], side) for side in ("left", "right"))
@@ -146,45 +146,40 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
-def _spelled(words: Words, text: int, start: int = 0, end: int | None = None) -> list[str]:
-    first, last = words.bounds[text], words.bounds[text + 1]
-    codes = words.codes[first + max(start, 0) : last if end is None else min(first + end, last)]
-    return words.spellings.take(pa.array(codes)).to_pylist()
-
-
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
         words = words_of(batch.column("text"), folded=True)
+        symbols, bounds = words.hashes(), words.bounds.tolist()
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, begin in index.candidates(words).tolist():
+        for text, item, begin in index.candidates(words, symbols).tolist():
             if best.get((text, item), (1, 0))[0] == 0:
                 continue
-            sought = index.texts[item]
+            sought = index.words[item]
             allowed = int(len(sought) * (1 - index.min_similarity) + 1e-9)
-            n, start = sought.count(" ") + 1, begin - int(words.bounds[text])
-            # Edits may join or split words, so the passage may begin and end some words off.
-            slack = n // 4 + 1
-            passage = " ".join(_spelled(words, text, start - slack, start + n + slack))
-            edits = 0 if sought in passage else passage_edits(sought, passage)
+            # Words too many or too few before the hashed ones shift the passage.
+            first, end = max(begin - allowed, bounds[text]), min(begin + len(sought) + allowed, bounds[text + 1])
+            passage = symbols[first:end]
+            if np.isin(sought, passage).sum() < len(sought) - allowed:
+                continue
+            edits = passage_edits(sought, passage)
             if edits <= allowed:
-                best[text, item] = min(best.get((text, item), (edits, start)), (edits, start))
-        rows = [(t, index.ids[i], max(start, 0), edits) for (t, i), (edits, start) in best.items()]
+                found = edits, max(begin - bounds[text], 0)
+                best[text, item] = min(best.get((text, item), found), found)
+        rows = [(text, index.ids[item], start, edits) for (text, item), (edits, start) in best.items()]
         text, item, start, edits = zip(*rows) if rows else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(text, pa.int64())), *(pa.array(x, pa.int64()) for x in (item, start, edits))],
-            ["doc_id", "item_id", "start", "edits"],
-        )
+        numbers = [pa.array(x, pa.int64()) for x in (item, start, edits)]
+        doc = batch.column("doc_id").take(pa.array(text, pa.int64()))
+        yield pa.RecordBatch.from_arrays([doc, *numbers], ["doc_id", "item_id", "start", "edits"])
 
 
-def passage_edits(sought: str, text: str) -> int:
+def passage_edits(sought: np.ndarray, text: np.ndarray) -> int:
     """The least edit distance between ``sought`` and any part of ``text``."""
-    letters = np.array([ord(x) for x in text], np.int64)
-    place = np.arange(len(letters) + 1)
-    row = np.zeros(len(letters) + 1, np.int64)
-    for letter in sought:
-        changed = row[:-1] + (letters != ord(letter))
+    place = np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, np.int64)
+    for symbol in sought:
+        changed = row[:-1] + (text != symbol)
         row = np.minimum(np.concatenate([row[:1] + 1, changed]), row + 1)
-        # A letter too many in the text costs one, from the best place to the left.
+        # A symbol too many in the text costs one, from the best place to the left.
         row = np.minimum.accumulate(row - place) + place
     return int(row.min())
 

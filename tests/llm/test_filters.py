@@ -127,7 +127,6 @@ def test_odd_items_and_documents(spark):
 
 
 def test_passage_edits():
-    assert passage_edits("kitten", "a sitting cat") == 2
-    assert passage_edits("abc", "") == 3
-    assert passage_edits("abc", "xxabcxx") == 0
-    assert passage_edits("abcdef", "xabdefx") == 1
+    pairs = [("kitten", "a sitting cat", 2), ("abc", "", 3), ("abc", "xxabcxx", 0), ("abcdef", "xabdefx", 1)]
+    for sought, text, edits in pairs:
+        assert passage_edits(*(np.array([ord(x) for x in t]) for t in (sought, text))) == edits
