@@ -19,7 +19,7 @@ from seatrack.llm.text import Words, blocks, words_of
 
 #: Documents of each language that a model learns from, chosen by a hash of their id, and the
 #: number of languages: the most frequent ones.
-DOCS_PER_LANGUAGE = 300
+DOCS_PER_LANGUAGE = 200
 LANGUAGES = 64
 #: Weights of each language.
 TABLE = 1 << 18
@@ -107,7 +107,7 @@ def forward_backward(
     return result, (before / scale).T @ after * move
 
 
-def fit_crf(texts: list[str], languages: list[str], rounds: int = 60, rate: float = 0.5) -> Crf:
+def fit_crf(texts: list[str], languages: list[str], rounds: int = 30, rate: float = 0.5) -> Crf:
     """Learn from texts of one language each.
 
     Documents seldom switch, so the model sees the texts in spans of 5 to 40 words that are
