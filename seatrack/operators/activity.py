@@ -2,8 +2,9 @@
 
 Days are calendar days of the zone-less report time. Within a vessel's day, cleaned reports are
 taken in time order (ties by file and line); the distance is the sum of great-circle distances
-between consecutive positions that are both valid (latitude within [-90, 90], longitude within
-[-180, 180]), on a sphere of radius 6371.0088 km (the mean Earth radius). Time under way is the
+between consecutive valid positions (latitude within [-90, 90], longitude within [-180, 180]),
+whatever reports without one lie between them, on a sphere of radius 6371.0088 km (the mean
+Earth radius). A leg from one day into the next counts for neither. Time under way is the
 sum of the gaps after reports whose navigational status starts with ``Under way``.
 
 The window runs per (mmsi, day), so a station that reports without pause is still split into
@@ -46,15 +47,16 @@ def daily_activity(timed: DataFrame) -> DataFrame:
         F.coalesce(F.col("nav_status").startswith("Under way"), F.lit(False)).alias("under_way"),
     )
     w = Window.partitionBy("mmsi", "day").orderBy("timestamp", "file_name", "line_no")
-    prev_lat, prev_lon = F.lag("latitude").over(w), F.lag("longitude").over(w)
+    position = F.when(_valid(F.col("latitude"), F.col("longitude")), F.struct("latitude", "longitude"))
+    before = F.last(position, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     prev_ts, prev_under_way = F.lag("timestamp").over(w), F.lag("under_way").over(w)
     steps = rows.select(
         "mmsi",
         "day",
         "timestamp",
         F.when(
-            _valid(prev_lat, prev_lon) & _valid(F.col("latitude"), F.col("longitude")),
-            great_circle_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude")),
+            before.isNotNull() & position.isNotNull(),
+            great_circle_km(before["latitude"], before["longitude"], F.col("latitude"), F.col("longitude")),
         ).alias("km"),
         F.when(prev_under_way, epoch_seconds(F.col("timestamp")) - epoch_seconds(prev_ts)).alias(
             "under_way_s"

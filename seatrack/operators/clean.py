@@ -134,8 +134,8 @@ def parse_times(cleaned: DataFrame) -> DataFrame:
 
 
 def time_errors(cleaned: DataFrame) -> DataFrame:
-    """Rows whose times would make a load fail: missing or unparseable ts_text, or a present
-    but unparseable eta_text. Used to check a whole load before anything is written.
+    """Rows that would make a load fail: a missing mmsi, missing or unparseable ts_text, or a
+    present but unparseable eta_text. Used to check a whole load before anything is written.
 
     Takes cleaned rows, or raw rows after :func:`position_rows`: an exact repeat carries the
     same texts as the row it repeats, so both give a failure for the same loads."""
@@ -143,12 +143,13 @@ def time_errors(cleaned: DataFrame) -> DataFrame:
 
     ts = parse_day_first(F.col("ts_text"))
     eta = parse_day_first(F.col("eta_text"))
-    bad = ts.isNull() | (F.col("eta_text").isNotNull() & eta.isNull())
-    return cleaned.where(bad).select("file_name", "line_no", "ts_text", "eta_text")
+    bad = F.col("mmsi").isNull() | ts.isNull() | (F.col("eta_text").isNotNull() & eta.isNull())
+    return cleaned.where(bad).select("file_name", "line_no", "mmsi", "ts_text", "eta_text")
 
 
 def position_rows(reports: DataFrame) -> DataFrame:
-    """Normalised file_name, line_no, ts_text and eta_text of every row passing the position
-    test: what decides whether a load's times are valid, read without any shuffle."""
-    kept = filter_positions(reports.select("file_name", "line_no", "latitude", "ts_text", "eta_text"))
+    """Normalised file_name, line_no, mmsi, ts_text and eta_text of every row passing the
+    position test: what decides whether a load is valid, read without any shuffle."""
+    columns = ["file_name", "line_no", "mmsi", "latitude", "ts_text", "eta_text"]
+    kept = filter_positions(reports.select(*columns))
     return normalise_reports(kept)

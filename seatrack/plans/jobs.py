@@ -232,3 +232,10 @@ def vessel_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     from seatrack.operators.activity import daily_activity
 
     return daily_activity(_timed(spark, folder))
+
+
+def destination_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, each change of the crew-typed destination and when it was first reported."""
+    from seatrack.operators import destinations
+
+    return destinations.destination_changes(_timed(spark, folder))

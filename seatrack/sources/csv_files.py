@@ -23,12 +23,15 @@ from seatrack.schema import HEADER_TO_COLUMN, REPORT_COLUMNS
 from seatrack.sources.archives import type_reports
 
 _COLUMN_TO_HEADER = {c: h for h, c in HEADER_TO_COLUMN.items()}
+#: Columns that a file may have; a wider one fails the job.
+MOST_COLUMNS = 64
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = None) -> DataFrame:
     """Report rows of plain CSV files: file_name (the file's base name), line_no (1-based data
-    line) and the 26 report columns typed, with missing values as NULL, and ``extra``
-    (always NULL here)."""
+    line) and the 26 report columns typed, with missing values as NULL, and ``extra`` (NULL
+    unless the file has columns the feed does not define). Files may differ in their columns; one
+    without a column of the feed fails the job."""
     reader = (
         spark.read.option("header", "false")
         .option("quote", '"')
@@ -42,14 +45,16 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    text = reader.csv(paths)
-    fields = text.columns
+    # A schema of its own keeps every file's columns, not just as many as the first file has.
+    fields = [f"_c{i}" for i in range(MOST_COLUMNS + 1)]
+    text = reader.schema(", ".join(f"{c} string" for c in fields)).csv(paths)
+    too_wide = F.concat(F.lit(f"more than {MOST_COLUMNS} columns in "), F.col("_metadata.file_name"))
     rows = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
-        F.array(*[F.col(c) for c in fields]).alias("values"),
+        F.when(F.col(fields[-1]).isNull(), F.array(*fields[:-1])).otherwise(F.raise_error(too_wide)).alias("values"),
     )
     splits = rows.groupBy("path", "split").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")
@@ -66,13 +71,23 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
     numbered = numbered.withColumn(
         "line_no", (F.col("first_line") + F.col("id") - F.col("first_id")).cast("long")
     )
+    absent = F.array_except(F.array(*map(F.lit, HEADER_TO_COLUMN)), "values")
+    no_column = F.concat("file_name", F.lit(" has no column "), F.array_join(absent, ", "))
+    unknown = F.filter(
+        F.transform("values", lambda name, i: F.struct(name.alias("name"), i.alias("at"))),
+        lambda x: x["name"].isNotNull() & ~x["name"].isin(*HEADER_TO_COLUMN),
+    )
     headers = numbered.where(F.col("line_no") == 0).select(
         "path",
+        F.when(F.size(absent) == 0, unknown).otherwise(F.raise_error(no_column)).alias("unknown"),
         *[
             F.array_position("values", _COLUMN_TO_HEADER[c]).cast("int").alias(f"_at_{c}")
             for c in REPORT_COLUMNS
         ],
     )
+    pairs = F.transform(
+        "unknown", lambda x: F.concat(x["name"], F.lit("="), F.coalesce(F.get("values", x["at"]), F.lit("")))
+    )
     data = numbered.where(F.col("line_no") > 0).join(F.broadcast(headers), "path")
     raw = data.select(
         "file_name",
@@ -81,6 +96,6 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
             F.when(F.col(f"_at_{c}") > 0, F.get("values", F.col(f"_at_{c}") - 1)).alias(c)
             for c in REPORT_COLUMNS
         ],
-        F.lit(None).cast("string").alias("extra"),
+        F.when(F.size("unknown") > 0, F.array_join(pairs, "\x1f")).alias("extra"),
     )
     return type_reports(raw)

@@ -29,6 +29,24 @@ def read_country_sheet(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scan_country_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The MID sheet from a CSV file with ``Digit`` and ``Allocated to`` among its columns:
+    row_no (from 0, in the file's order), digit, allocated_to (as written; NULL if empty).
+
+    A file without one of the two columns fails, as does a digit that is no number. The sheet
+    has a few hundred rows, so one task reads it, which keeps its order.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
+    sheet = spark.read.options(**options).csv(path).coalesce(1)
+    if absent := {"Digit", "Allocated to"} - set(sheet.columns):
+        raise ValueError(f"{path} has no column {', '.join(sorted(absent))}")
+    return sheet.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        F.col("Digit").cast("long").alias("digit"),
+        F.col("Allocated to").alias("allocated_to"),
+    )
+
+
 def read_prior_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ``mid`` rows: id, country, country_short."""
     return _table(spark, folder, "prior_countries").select(

@@ -43,3 +43,12 @@ def test_daily_activity_splits_days_and_skips_invalid_positions(spark):
     assert math.isclose(first.distance_km, round(haversine(55, 12, 56, 12), 3))
     assert got[(1, dt.date(2024, 3, 2))].distance_km == 0.0
     assert got[(2, dt.date(2024, 3, 1))].reports == 1
+
+
+def test_an_invalid_position_between_two_valid_ones_keeps_the_distance(spark):
+    t = dt.datetime
+    rows = [(1, t(2024, 3, 1, h), "f", h, lat, 12.0, None) for h, lat in ((1, 55.0), (2, 91.0), (3, None), (4, 56.0))]
+    timed = spark.createDataFrame(
+        rows, "mmsi long, timestamp timestamp_ntz, file_name string, line_no long, latitude double, longitude double, nav_status string"
+    )
+    assert math.isclose(daily_activity(timed).first().distance_km, round(haversine(55, 12, 56, 12), 3))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatrack.plans import jobs
-from seatrack.plans.load import bulk_load, load_files, open_store, stored_state, unit_steps
+from seatrack.plans.load import BadTimeError, bulk_load, load_files, open_store, stored_state, unit_steps
 from seatrack.schema import TARGET_TABLES
 from seatrack.session import new_work_dir
 from seatrack.sources.tables import read_country_sheet, read_reports
@@ -95,3 +95,12 @@ def test_reading_the_store_back_gives_enriched_messages(spark, small, file_by_fi
 
     got = enriched_messages(file_by_file).collect()
     assert not diff(got, jobs.message_enriched(spark, small).collect())
+
+
+def test_a_missing_mmsi_fails_before_anything_is_written(spark, small):
+    reports = read_reports(spark, small).limit(50)
+    reports = reports.withColumn("mmsi", F.lit(None).cast("long"))
+    store = open_store(spark, new_work_dir(spark, "no-mmsi"))
+    with pytest.raises(BadTimeError, match="missing MMSI"):
+        load_files(store, reports, read_country_sheet(spark, small))
+    assert {r[1] for r in store.counts().collect()} == {0}
