@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seatrack.plans import jobs
 from seatrack.plans.load import BadTimeError, bulk_load, load_files, open_store, stored_state, unit_steps
-from seatrack.schema import TARGET_TABLES
+from seatrack.schema import REPORTS_SCHEMA, TARGET_TABLES
 from seatrack.session import new_work_dir
 from seatrack.sources.tables import read_country_sheet, read_reports
 from tests.compare import diff
@@ -104,3 +104,36 @@ def test_a_missing_mmsi_fails_before_anything_is_written(spark, small):
     with pytest.raises(BadTimeError, match="missing MMSI"):
         load_files(store, reports, read_country_sheet(spark, small))
     assert {r[1] for r in store.counts().collect()} == {0}
+
+
+def _reports(spark, *rows):
+    """Reports made up for the test: file_name, line_no, mmsi, latitude and a ship type."""
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in REPORTS_SCHEMA}
+    given = spark.createDataFrame(rows, "file_name string, line_no long, mmsi long, latitude double, ship_type string")
+    given = given.withColumns({"longitude": F.lit(10.0), "ts_text": F.lit("01/03/2024 10:00:00")})
+    return given.select(*[F.col(n) if n in given.columns else c.alias(n) for n, c in columns.items()])
+
+
+def test_an_abandoned_attempt_leaves_no_rows_whatever_is_loaded_next(spark, small):
+    a = _reports(spark, ("a.zip", 1, 219000001, 1.0, "Tug"))
+    b = _reports(spark, ("b.zip", 1, 219000001, 2.0, "Tug"))
+    sheet = read_country_sheet(spark, small)
+    store = open_store(spark, new_work_dir(spark, "abandoned"))
+    stopped = unit_steps(store, b, sheet)
+    while next(stopped) != "vessel":
+        pass
+    stopped.close()
+    load_files(store, a, sheet)
+    load_files(store, b, sheet)
+    counts = {r.table_name: r.row_count for r in store.counts().collect()}
+    assert (counts["ship_type"], counts["vessel"], counts["ais_message"]) == (1, 1, 2)
+    assert counts["mid"] == sheet.select("digit").distinct().count()
+
+
+def test_an_older_archive_is_appended_to_a_line(spark, small):
+    sheet = read_country_sheet(spark, small)
+    store = open_store(spark, new_work_dir(spark, "older"))
+    for name, latitude in (("b.zip", 2.0), ("a.zip", 1.0), ("c.zip", 1.0)):
+        load_files(store, _reports(spark, (name, 1, 219000001, latitude, "Tug")), sheet)
+    # The third begins where the second ended, so they share that vertex.
+    assert [v.y for v in store.lines().first().trajectory] == [2.0, 1.0]
