@@ -25,13 +25,15 @@ def _valid(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle_km(
+    lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM
+) -> Column:
     """Haversine distance in kilometres between two positions given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    return 2 * radius_km * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
 def daily_activity(timed: DataFrame) -> DataFrame:

@@ -53,3 +53,12 @@ def enrich_messages(
         "eta",
         "data_source_type",
     )
+
+
+def name_vessels(rows: DataFrame, dictionaries: DataFrame, vessels: DataFrame, mid: DataFrame) -> DataFrame:
+    """``rows`` with name, ship_type and country of their ``mmsi``; NULL where something is missing."""
+    registry = vessels.select("mmsi", "name", "ship_type_id", "country_id")
+    types = dictionaries.where("dictionary = 'ship_type'").select(F.col("id").alias("ship_type_id"), F.col("name").alias("ship_type"))
+    named = rows.join(registry, "mmsi", "left").join(types, "ship_type_id", "left")
+    named = named.join(mid.select(F.col("id").alias("country_id"), "country"), "country_id", "left")
+    return named.select(*rows.columns, "name", "ship_type", "country")

@@ -16,10 +16,13 @@ from seatrack.operators import countries as K
 from seatrack.operators import dictionaries as D
 from seatrack.operators import enrich as E
 from seatrack.operators import messages as M
+from seatrack.operators import port_calls as PC
+from seatrack.operators import positions as P
+from seatrack.operators import quarantine as Q
 from seatrack.operators import trajectories as TR
 from seatrack.operators import vessels as V
 from seatrack.schema import REPORT_COLUMNS
-from seatrack.session import checkpoint_root
+from seatrack.session import checkpoint_root, new_work_dir
 from seatrack.sources.tables import (
     read_country_sheet,
     read_prior_countries,
@@ -57,6 +60,12 @@ def cleaned_reports(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_reports(read_reports(spark, folder))
 
 
+def valid_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned reports with their exact repeats: enough for what repeats cannot change, such as
+    names and first values, and read without a shuffle."""
+    return C.with_chunk(C.normalise_reports(C.filter_positions(read_reports(spark, folder))))
+
+
 def clean_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned reports: normalised, position-tested, first of each repeat within a batch."""
     return cleaned_reports(spark, folder)
@@ -74,12 +83,11 @@ def _timed(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- dictionaries and countries
 
 
-def _entries(spark: SparkSession, folder: str, cleaned: DataFrame | None = None) -> DataFrame:
-    cleaned = cleaned if cleaned is not None else cleaned_reports(spark, folder)
-    return D.new_entries(cleaned, read_prior_dictionaries(spark, folder))
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    return D.new_entries(valid_reports(spark, folder), read_prior_dictionaries(spark, folder))
 
 
-def _dictionaries(spark: SparkSession, folder: str, cleaned: DataFrame | None = None) -> DataFrame:
+def _dictionaries(spark: SparkSession, folder: str) -> DataFrame:
     """All three dictionaries after the load, computed once and checkpointed.
 
     The dictionaries are small, but each lookup join would otherwise repeat the whole
@@ -89,7 +97,7 @@ def _dictionaries(spark: SparkSession, folder: str, cleaned: DataFrame | None =
     """
     checkpoint_root(spark)
     stored = read_prior_dictionaries(spark, folder)
-    return D.all_dictionaries(stored, _entries(spark, folder, cleaned)).checkpoint(eager=True)
+    return D.all_dictionaries(stored, _entries(spark, folder)).checkpoint(eager=True)
 
 
 def _dictionary_table(spark: SparkSession, folder: str, dictionary: str) -> DataFrame:
@@ -115,7 +123,7 @@ def nav_status_table(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_additions(spark: SparkSession, folder: str) -> DataFrame:
     """Names the load adds to each dictionary, with the batch each first appeared in."""
     stored = read_prior_dictionaries(spark, folder)
-    return D.dictionary_additions(cleaned_reports(spark, folder), stored).select(
+    return D.dictionary_additions(valid_reports(spark, folder), stored).select(
         "dictionary", "name", "file_name", "chunk"
     )
 
@@ -132,16 +140,15 @@ def mid_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def vessel_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's MMSI prefix and, when the sheet knows it, its country code."""
-    return K.vessel_country(cleaned_reports(spark, folder), read_country_sheet(spark, folder))
+    return K.vessel_country(valid_reports(spark, folder), read_country_sheet(spark, folder))
 
 
 # ---------------------------------------------------------------- vessels
 
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    cleaned = cleaned_reports(spark, folder)
-    dictionaries = _dictionaries(spark, folder, cleaned)
-    return V.vessel_profiles(cleaned, dictionaries, read_country_sheet(spark, folder))
+    dictionaries = _dictionaries(spark, folder)
+    return V.vessel_profiles(valid_reports(spark, folder), dictionaries, read_country_sheet(spark, folder))
 
 
 def vessel_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,10 +186,10 @@ def message_enriched(spark: SparkSession, folder: str) -> DataFrame:
     from seatrack.schema import MESSAGE_COLUMNS
 
     cleaned = cleaned_reports(spark, folder)
-    dictionaries = _dictionaries(spark, folder, cleaned)
+    dictionaries = _dictionaries(spark, folder)
     sheet = read_country_sheet(spark, folder)
     messages = M.message_rows(C.with_times(cleaned), dictionaries).select(*MESSAGE_COLUMNS)
-    profiles = V.vessel_profiles(cleaned, dictionaries, sheet)
+    profiles = V.vessel_profiles(valid_reports(spark, folder), dictionaries, sheet)
     vessels = V.vessel_table(profiles, read_prior_vessels(spark, folder))
     mid = K.mid_table(sheet, read_prior_countries(spark, folder))
     return E.enrich_messages(messages, dictionaries, vessels, mid)
@@ -198,7 +205,9 @@ def trajectory_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_prior_tracks(spark, folder)
-    segs = TR.segments(_timed(spark, folder))
+    # Lines use the segments and their ends; a checkpoint makes both from one scan of the reports.
+    checkpoint_root(spark)
+    segs = TR.segments(_timed(spark, folder)).checkpoint()
     appended = TR.append_pieces(segs, TR.line_tails(stored))
     return TR.seed_pieces(stored).unionByName(appended)
 
@@ -239,3 +248,50 @@ def destination_changes(spark: SparkSession, folder: str) -> DataFrame:
     from seatrack.operators import destinations
 
     return destinations.destination_changes(_timed(spark, folder))
+
+
+# ---------------------------------------------------------------- traffic
+
+
+def port_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans in which a vessel is moored or at anchor near one position."""
+    return PC.calls(_timed(spark, folder)).drop("sailed_km")
+
+
+def voyages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's way from one port call to the next, with the distance sailed."""
+    return PC.voyages(PC.calls(_timed(spark, folder)))
+
+
+def latest_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each vessel was last seen, with its name, ship type and country."""
+    seen = P.latest_positions(C.with_times(valid_reports(spark, folder)), read_prior_tracks(spark, folder))
+    dictionaries = _dictionaries(spark, folder)
+    sheet = read_country_sheet(spark, folder)
+    profiles = V.vessel_profiles(valid_reports(spark, folder), dictionaries, sheet)
+    vessels = V.vessel_table(profiles, read_prior_vessels(spark, folder))
+    return E.name_vessels(seen, dictionaries, vessels, K.mid_table(sheet, read_prior_countries(spark, folder)))
+
+
+def hourly_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every vessel was at each full hour, interpolated between close reports."""
+    return P.hourly_positions(C.with_times(valid_reports(spark, folder)))
+
+
+def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Ships, and ships by day, that reported from each cell of a fine grid."""
+    return P.traffic_density(C.with_times(valid_reports(spark, folder)))
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of moving ships that came within a nautical mile of each other."""
+    return P.close_encounters(C.with_times(valid_reports(spark, folder)))
+
+
+def check_archives(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Per archive, how many rows a load would take, drop or fail on. The rows that it wouldn't
+    take are written with their reason to ``quarantine``, by default a new work folder."""
+    reports = read_reports(spark, folder)
+    path = quarantine or new_work_dir(spark, "quarantine")
+    Q.unloadable_rows(reports).write.parquet(path)
+    return Q.archive_report(reports, spark.read.parquet(path))
