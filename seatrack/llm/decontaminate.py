@@ -20,9 +20,11 @@ from seatrack.llm.text import Words, blocks, words_of
 
 #: Items that one pass over the corpus searches; more items take more passes.
 ITEMS_PER_PASS = 20_000
-#: Steps that one hash samples, and hashes of each window.
+#: Steps that one hash samples.
 SAMPLED_STEPS = 5
-REPETITIONS = 4
+#: Hashes of each window of up to 16 words, and of each longer one. Few long windows lie in an item,
+#: so they need more: together these find nine in ten items with the most edits allowed.
+REPETITIONS, LONG_REPETITIONS = 4, 10
 _FILTER_BITS = 22
 
 
@@ -40,8 +42,7 @@ def find_items(
     case (A-Z). An item is found where some passage of a document differs from it in at most
     1 - ``min_similarity`` of the item's words, insertions, deletions and substitutions
     counted alike; the best passage of each document is returned. Candidates come from hashes
-    that find an unchanged item always and an edited one with a probability that rises with
-    every window it covers; each is verified exactly, so nothing else is returned.
+    that find an unchanged item always, and nine in ten with the most edits allowed; each is verified exactly, so nothing else is returned.
 
     Items under ``min_words`` words and null texts are not searched; they would match by
     chance. Equal items are each found, repeated rows and rows without an id are searched like
@@ -76,7 +77,7 @@ class Walks:
     def hashes(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """One hash of every window for each repetition; ``symbols`` ends with padding."""
         steps = self.window * 3 // 2
-        for repetition in range(REPETITIONS):
+        for repetition in range(REPETITIONS if self.window <= 16 else LONG_REPETITIONS):
             random = np.random.default_rng([self.window, repetition])
             sampled = set(random.choice(steps, min(steps, SAMPLED_STEPS), replace=False).tolist())
             factors = random.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -126,7 +127,7 @@ class ItemIndex:
             every = every[order]
             marks = np.zeros(1 << _FILTER_BITS, bool)
             marks[every >> np.uint64(64 - _FILTER_BITS)] = True
-            item, offset = np.tile(item, REPETITIONS)[order], np.tile(offset, REPETITIONS)[order]
+            item, offset = np.tile(item, len(hashes))[order], np.tile(offset, len(hashes))[order]
             tables.append((walks, marks, every, item, offset))
         by_item = np.split(symbols, words.bounds[1:-1])
         return ItemIndex(items.column("item_id").to_pylist(), by_item, tables, min_similarity)

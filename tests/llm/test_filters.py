@@ -114,6 +114,22 @@ def test_items_are_found_whole_and_edited(spark):
     assert len(found) >= 0.95 * len(planted)
 
 
+def test_most_items_with_the_most_edits_are_found(spark):
+    r = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    items = [r.choices(vocabulary, k=r.randint(15, 60)) for _ in range(400)]
+    docs = []
+    for item in items:
+        part = list(item)
+        for at in sorted(r.sample(range(len(part)), len(part) // 5), reverse=True):
+            part[at : at + r.randint(0, 1)] = r.choices(vocabulary, k=r.randint(0, 1))
+        docs.append(" ".join(r.choices(vocabulary, k=100) + part + r.choices(vocabulary, k=100)))
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    sought = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in find_items(table, sought).collect()}
+    assert len(found & {(k, k) for k in range(len(items))}) >= 0.9 * len(items)
+
+
 def test_odd_items_and_documents(spark):
     item = "The quick brown fox jumps over the lazy dog near the old river bank"
     items = spark.createDataFrame([(1, item), (2, item), (3, None), (4, ""), (None, "too short")], "item_id long, text string")
