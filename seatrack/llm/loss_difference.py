@@ -1,5 +1,10 @@
 """Score documents by how much better a model of wanted text predicts them than a model of the
-whole corpus does."""
+whole corpus does.
+
+The counts of a large corpus fit into no single task. So the documents are stored in blocks, each
+block asks for the counts of its distinct words and pairs of words, one task for each range of
+hashes adds up what all blocks have, and the sums go back to the blocks.
+"""
 
 from __future__ import annotations
 
@@ -7,74 +12,119 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.llm.text import Words, blocks, words_of
+from seatrack.session import new_work_dir
+
+#: Bytes of text in a block, and bytes of text for each range of hashes.
+BLOCK, RANGE = 3 << 20, 8 << 20
+#: Up to so many target ids are sent to every task; more are joined by a shuffle.
+SENT_IDS = 5_000_000
+
+_STORED = "block long, bytes long, ids array<long>, wanted array<boolean>, texts array<string>"
+_ASKED = "block long, part int, keys binary, counts binary"
+_ANSWERED = "block long, part int, counts binary, vocabulary long, n long, n_target long"
+_SCORED = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones, and so on: small or
+    sorted numbers compress well that way."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-#: Counters of a model for pairs of words, and for single words. Both models use the same ones,
-#: which take 20 MB each at any corpus size.
-PAIRS, SINGLES = 1 << 22, 1 << 20
-#: Documents that the target model learns from, chosen by a hash of their id.
-TARGET_DOCS = 50_000
-_START = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _cells(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The counters of each word, of the word before it, and of the pair."""
-    now = words.hashes()
-    before = np.concatenate([[_START], now[:-1]]).astype(np.uint64)[: len(now)]
-    starts = words.bounds[:-1][np.diff(words.bounds) > 0]
-    before[starts] = _START
-    pair = (before * np.uint64(0xBF58476D1CE4E5B9) + now) * np.uint64(0x94D049BB133111EB)
-    single, earlier = (x * _START >> np.uint64(44) for x in (now, before))
-    return single.astype(np.int64), earlier.astype(np.int64), (pair >> np.uint64(42)).astype(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's counts of singles, then pairs, where they aren't zero."""
-    counts = np.zeros(SINGLES + PAIRS, np.int64)
-    for batch in blocks(batches, "text"):
-        single, _, pair = _cells(words_of(batch.column("text")))
-        counts[:SINGLES] += np.bincount(single, minlength=SINGLES)
-        counts[SINGLES:] += np.bincount(pair, minlength=PAIRS)
-    cells = np.flatnonzero(counts)
-    for start in range(0, len(cells), 1 << 16):
-        part = cells[start : start + (1 << 16)]
-        yield pa.RecordBatch.from_pydict({"cell": part.astype(np.int32), "n": counts[part]})
-
-
-def bigram_counts(texts: DataFrame) -> np.ndarray:
-    """How often each counter's words and pairs of words occur in all texts."""
-    counted = texts.mapInArrow(_count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    # Whole runs of counters travel as one row each.
-    runs = counted.groupBy(F.expr("cell div 65536").alias("run")).agg(
-        F.collect_list("cell").alias("cells"), F.collect_list("n").alias("ns")
-    )
-    counts = np.zeros(SINGLES + PAIRS, np.float32)
-    packed = runs.select("cells", "ns")
-    for batch in packed.mapInArrow(_as_bytes, "cells binary, ns binary").toLocalIterator():
-        counts[np.frombuffer(batch.cells, np.int32)] = np.frombuffer(batch.ns, np.int64)
-    return counts
-
-
-def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = {
-            name: [row.values.to_numpy().tobytes() for row in batch.column(name)] for name in ("cells", "ns")
-        }
-        yield pa.RecordBatch.from_pydict(columns)
 
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
-def pair_losses(counts: np.ndarray, words: tuple[np.ndarray, np.ndarray, np.ndarray], smoothing: float = 4.0) -> np.ndarray:
+
+class Keys:
+    """The distinct words and pairs of a block as sorted 64-bit hashes, odd for words.
+
+    ``word`` has each word's place in them, and ``pair`` that of each word with the one before it.
+    The first word of a text is in no pair; ``later`` are the numbers of the others.
+    """
+
+    def __init__(self, words: Words):
+        now = words.hashes()
+        first = np.zeros(len(now) + 1, bool)
+        first[words.bounds] = True
+        self.later = np.flatnonzero(~first[:-1])
+        mixed = (now[self.later - 1] * np.uint64(0xBF58476D1CE4E5B9) ^ now[self.later]) * np.uint64(0x94D049BB133111EB)
+        mixed ^= mixed >> np.uint64(31)
+        pairs = mixed * np.uint64(0x9E3779B97F4A7C15) & ~np.uint64(1)
+        self.sorted, places = np.unique(np.concatenate([now | np.uint64(1), pairs]), return_inverse=True)
+        self.word, self.pair = places[: len(now)], places[len(now) :]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the words where ``chosen`` holds."""
+        places = np.concatenate([self.word[chosen], self.pair[chosen[self.later]]])
+        return np.bincount(places, minlength=len(self.sorted))
+
+
+def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of documents."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in blocks(batches, "text", BLOCK):
+        texts = batch.column("text").fill_null("")
+        size = pa.compute.sum(pa.compute.binary_length(texts)).as_py()
+        ends = pa.array([0, len(batch)], pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, x) for x in (batch.column("doc_id"), batch.column("wanted"), texts)]
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([size], pa.int64()), *lists], ["block", "bytes", "ids", "wanted", "texts"])
+        block += 1
+
+
+def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Each block's keys, and how often it has them in all and in target documents."""
+    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+    for batch in batches:
+        for row in range(len(batch)):
+            words = words_of(batch.column("texts")[row].values)
+            if not len(words.codes):
+                continue
+            keys, wanted = Keys(words), batch.column("wanted")[row].values.to_numpy(zero_copy_only=False)
+            counts = np.stack([keys.counts(np.ones(len(words.codes), bool)), keys.counts(wanted[words.text_of()])])
+            cuts = [0, *np.searchsorted(keys.sorted, edges).tolist(), len(keys.sorted)]
+            held = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            columns = {
+                "block": pa.array([batch.column("block")[row].as_py()] * len(held), pa.int64()),
+                "part": pa.array([k for k, _, _ in held], pa.int32()),
+                "keys": pa.array([_planes(keys.sorted[a:b].view(np.int64)) for _, a, b in held], pa.binary()),
+                "counts": pa.array([_planes(counts[:, a:b].ravel()) for _, a, b in held], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The sums over all blocks for each block's keys in one range of hashes, with the number of
+    distinct words in the range and of their occurrences, which the first row has."""
+    keys = [_numbers(x.as_py()) for x in asked.column("keys")]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = [_numbers(x.as_py()).reshape(2, -1) for x in asked.column("counts")]
+    sums = np.zeros((2, len(distinct)), np.int64)
+    ends = np.cumsum([0, *map(len, keys)])
+    for start, end, count in zip(ends, ends[1:], counts):
+        sums[:, places[start:end]] += count  # a block has each key once
+    is_word, rest = distinct & 1 == 1, [0] * (len(keys) - 1)
+    totals = [int(is_word.sum()), *sums[:, is_word].sum(1).tolist()]
+    answers = [_planes(sums[:, places[a:b]].ravel()) for a, b in zip(ends, ends[1:])]
+    columns = [asked.column("block"), asked.column("part"), pa.array(answers, pa.binary())]
+    columns += [pa.array([x, *rest], pa.int64()) for x in totals]
+    return pa.table(columns, ["block", "part", "counts", "vocabulary", "n", "n_target"])
+
+
+def word_losses(keys: Keys, counts: np.ndarray, total: int, vocabulary: int, smoothing: float = 4.0) -> np.ndarray:
     """Negative log-probability of each word after the one before it.
 
     A pair's relative frequency is mixed with the word's own, which counts as ``smoothing``
-    occurrences, and that with equal shares for all counters.
+    occurrences, and that with equal shares for all words. The first word of a text has only its own.
     """
-    single, before, pair = words
-    alone = (counts[single] + 1) / (counts[:SINGLES].sum(dtype=np.float64) + SINGLES)
-    return -np.log((np.minimum(counts[SINGLES + pair], counts[before]) + smoothing * alone) / (counts[before] + smoothing))
+    chance = (counts[keys.word] + 1) / (total + vocabulary)
+    before = counts[keys.word[keys.later - 1]]
+    chance[keys.later] = (counts[keys.pair] + smoothing * chance[keys.later]) / (before + smoothing)
+    return -np.log(chance)
 
 
 def score_documents(
@@ -84,28 +134,46 @@ def score_documents(
     and ``score``, their difference per token. The lower the score, the more a document is like
     the target.
 
-    ``target_ids`` (``doc_id``) names documents of the wanted kind; at most ``TARGET_DOCS`` of
-    them train the target model. The background model counts the words of all documents. The
-    two models are bigram models over one vocabulary, the same hashed counters, with the same
-    smoothing, so their losses can be compared token by token. A null or empty text has no
-    tokens and scores 0; repeated rows are scored alike; without targets the target model
-    knows nothing and gives every word the same chance.
+    ``target_ids`` (``doc_id``) names documents of the wanted kind, which all train the target
+    model; the background model learns from all documents. The two models are bigram models with
+    exact counts over one vocabulary, all words of ``docs``, and with the same smoothing, so their
+    losses can be compared token by token. A null or empty text has no tokens and scores 0;
+    repeated rows are scored alike; without targets the target model knows nothing and gives
+    every word the same chance. The documents are stored once in a work folder.
     """
+    spark = docs.sparkSession
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    chosen = target_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS)
-    target = named.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-    models = docs.sparkSession.sparkContext.broadcast([bigram_counts(target), bigram_counts(named.select("text"))])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            words = words_of(batch.column("text"))
-            n, cells, row = np.diff(words.bounds), _cells(words), words.text_of()
-            target, background = (
-                np.bincount(row, pair_losses(counts, cells), len(n)) / np.maximum(n, 1) for counts in models.value
+    chosen = target_ids.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    chosen = chosen.withColumn("found", F.lit(True))
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
+    flagged = named.join(chosen, "doc_id", "left").select("doc_id", "text", F.col("found").isNotNull().alias("wanted"))
+    path = new_work_dir(spark, "scored-blocks")
+    flagged.mapInArrow(_store, _STORED).write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    parts = 1 + (stored.agg(F.sum("bytes")).first()[0] or 0) // RANGE
+    asked = stored.select("block", "wanted", "texts").mapInArrow(lambda x: _ask(x, parts), _ASKED)
+    path = new_work_dir(spark, "word-counts")
+    asked.repartition(parts, "part").groupBy("part").applyInArrow(_answer, _ANSWERED).write.parquet(path)
+    answers = spark.read.parquet(path)
+    vocabulary, *totals = (x or 0 for x in answers.agg(F.sum("vocabulary"), F.sum("n"), F.sum("n_target")).first())
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        ids, texts = (block.column(name).combine_chunks().values for name in ("ids", "texts"))
+        words = words_of(texts)
+        n, row = np.diff(words.bounds), words.text_of()
+        background = target = np.zeros(len(n))
+        if len(row):
+            keys = Keys(words)
+            by_part = answered.sort_by("part").column("counts")
+            counts = np.concatenate([_numbers(x.as_py()).reshape(2, -1) for x in by_part], 1)
+            background, target = (
+                np.bincount(row, word_losses(keys, count, total, vocabulary), len(n)) / np.maximum(n, 1)
+                for count, total in zip(counts, totals)
             )
-            columns = [batch.column("doc_id"), *map(pa.array, (n, target, background, target - background))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+        columns = [ids, *map(pa.array, (n, target, background, target - background))]
+        return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    return named.mapInArrow(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-    )
+    texts = stored.select("block", "ids", "texts").groupBy("block")
+    return texts.cogroup(answers.select("block", "part", "counts").groupBy("block")).applyInArrow(score, _SCORED)

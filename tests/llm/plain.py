@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -107,3 +108,20 @@ def text_counts(text):
         sum(n - 1 for n in lines.values()),
         len(covered),
     )
+
+
+def bigram_model(texts):
+    """Counts of words and of neighbouring words."""
+    split = [WORD.findall(x) for x in texts]
+    return Counter(w for x in split for w in x), Counter(p for x in split for p in zip(x, x[1:]))
+
+
+def bigram_loss(text, words, pairs, vocabulary, smoothing=4.0):
+    """Mean negative log-probability of a text's words."""
+    found, total, loss = WORD.findall(text), sum(words.values()), 0.0
+    for before, word in zip([None, *found], found):
+        chance = (words[word] + 1) / (total + vocabulary)
+        if before is not None:
+            chance = (pairs[before, word] + smoothing * chance) / (words[before] + smoothing)
+        loss -= math.log(chance)
+    return loss / max(len(found), 1)
