@@ -6,15 +6,16 @@ Everything runs as DataFrame functions; only counts per stratum reach the driver
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Shares above which a rule may reject a document, from lenient to strict. They are fixed
-#: beforehand, so the labelled documents only test them.
+#: Shares above which the rules may reject a document, from lenient to strict. They are fixed
+#: beforehand and the same for all rules, so the labelled documents only test them.
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01)
 
 #: The rules: a share of each document by the statistics of :func:`text_statistics`.
@@ -107,39 +108,55 @@ def tail(successes: int, trials: int, rate: float) -> float:
     return total
 
 
-def safe_cutoffs(
-    labelled: DataFrame, stratum: str, max_rejected: float = 0.01, error: float = 0.05
-) -> dict[str, dict[str, float]]:
-    """For each rule and stratum, the strictest cutoff that is proven safe.
+@dataclass
+class Cutoffs:
+    """The share above which any rule rejects a document: of each stratum with a test of its own,
+    and of all other documents. None rejects nothing."""
 
-    ``labelled`` has the statistics of good documents and their ``stratum``. A cutoff is safe
-    if the hypothesis that it rejects over ``max_rejected`` / (number of rules) of a stratum's
-    good documents fails an exact binomial test, so all rules together reject at most
-    ``max_rejected`` of them. The tests of a rule in a stratum go from lenient to strict and
-    end at the first that doesn't succeed; between rules and strata the error is divided by
-    their number. All statements hold together with probability 1 - ``error``. A stratum with
-    too few labelled documents gets no cutoff.
+    own: dict[str, float | None]
+    others: float | None
+
+
+def safe_cutoffs(labelled: DataFrame, stratum: str, max_rejected: float = 0.01, error: float = 0.05) -> Cutoffs:
+    """For each stratum, the strictest cutoff that is proven safe.
+
+    ``labelled`` has the statistics of good documents and their ``stratum``. A cutoff is safe if
+    the hypothesis that the rules together reject over ``max_rejected`` of a stratum's good
+    documents fails an exact binomial test. The tests of a stratum go from lenient to strict and
+    end at the first that doesn't succeed; between strata the error is divided by their number.
+    All statements hold together with probability 1 - ``error``. Strata with too few good
+    documents to prove anything, and those without a name, are tested as one, whose cutoff also
+    holds for strata without labels. It rejects nothing if they are too few even together.
     """
     over = [
-        F.count_if(share(rule) > cutoff).alias(f"{rule} {k}") for rule in RULES for k, cutoff in enumerate(CUTOFFS)
+        F.count_if(F.greatest(*map(share, RULES)) > cutoff).alias(f"over {k}") for k, cutoff in enumerate(CUTOFFS)
     ]
-    counted = labelled.where(F.col(stratum).isNotNull()).groupBy(stratum).agg(F.count("*").alias("good"), *over).collect()
-    safe: dict[str, dict[str, float]] = {rule: {} for rule in RULES}
-    for row in counted:
-        for rule in RULES:
-            for k, cutoff in enumerate(CUTOFFS):
-                if tail(row[f"{rule} {k}"], row["good"], max_rejected / len(RULES)) > error / len(RULES) / len(counted):
-                    break
-                safe[rule][row[stratum]] = cutoff
-    return safe
-
-
-def judge(statistics: DataFrame, cutoffs: dict[str, dict[str, float]], stratum: str) -> DataFrame:
-    """``statistics`` with ``base_failed`` and ``kept``: no rule's share is above its cutoff."""
-    rejected = F.lit(False)
-    for rule, by_stratum in cutoffs.items():
-        for value, cutoff in by_stratum.items():
-            rejected |= F.col(stratum).eqNullSafe(F.lit(value)) & (share(rule) > cutoff)
+    counted = labelled.groupBy(stratum).agg(F.count("*").alias("good"), *over).collect()
+    allowed = error / max(1, len(counted))
+
+    def strictest(rows: list[Row]) -> float | None:
+        good, safe = sum(row["good"] for row in rows), None
+        for k, cutoff in enumerate(CUTOFFS):
+            if tail(sum(row[f"over {k}"] for row in rows), good, max_rejected) > allowed:
+                break
+            safe = cutoff
+        return safe
+
+    large = [row for row in counted if row[stratum] is not None and tail(0, row["good"], max_rejected) <= allowed]
+    others = [row for row in counted if row not in large]
+    return Cutoffs({row[stratum]: strictest([row]) for row in large}, strictest(others))
+
+
+def judge(statistics: DataFrame, cutoffs: Cutoffs, stratum: str) -> DataFrame:
+    """``statistics`` with ``base_failed`` and ``kept``: no rule's share is above the cutoff."""
+    highest, other, rejected = F.greatest(*map(share, RULES)), F.lit(True), F.lit(False)
+    for value, cutoff in cutoffs.own.items():
+        here = F.col(stratum).eqNullSafe(F.lit(value))
+        other &= ~here
+        if cutoff is not None:
+            rejected |= here & (highest > cutoff)
+    if cutoffs.others is not None:
+        rejected |= other & (highest > cutoffs.others)
     return statistics.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejected)
 
 
@@ -155,9 +172,9 @@ def quality_verdicts(
     :func:`text_statistics`, ``base_failed`` and ``kept``.
 
     ``labels`` (``doc_id``, ``quality``) marks good documents with 1; they set the cutoffs for
-    each value of ``docs``' column ``stratum``. A null text has no words and fails, a null
-    stratum has no cutoffs, repeated rows are judged alike, and without labels only the base
-    rules decide. The texts are read once, into a checkpoint of their statistics.
+    each value of ``docs``' column ``stratum``; small strata and null share one. A null text has
+    no words and fails, repeated rows are judged alike, and without labels only the base rules
+    decide. The texts are read once, into a checkpoint of their statistics.
     """
     counts = text_statistics(F.col(text))
     statistics = docs.select(

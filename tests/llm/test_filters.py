@@ -79,6 +79,21 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark):
     assert kept == {("many", 0): 0.0, ("many", 1): 1.0, ("few", 0): 1.0, ("few", 1): 1.0}
 
 
+def test_few_labels_suffice_and_small_languages_share_a_cutoff(spark):
+    r = random.Random(8)
+
+    def text(mark):
+        return " ".join(f"w{r.randrange(10_000)}{mark}" for _ in range(60))
+
+    # Made-up documents: 700 good ones in one language, 700 in ten others and without a language.
+    langs = ["large" if k % 2 else [None, *"abcdefghij"][k // 2 % 11] for k in range(1400)]
+    rows = [(k, text(""), lang, 1) for k, lang in enumerate(langs)]
+    rows += [(2000 + k, text("#$"), lang, 0) for k, lang in enumerate(["large", None, "a", "unlabelled"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    result = quality_verdicts(docs.drop("quality"), docs.select("doc_id", "quality").where("doc_id < 2000"))
+    assert {x.doc_id for x in result.where("kept").collect()} == set(range(1400))
+
+
 def test_binomial_tail():
     for k, n, rate in [(0, 10, 0.1), (3, 50, 0.02), (20, 100, 0.3), (50, 50, 0.5)]:
         exact = sum(comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(k + 1))
