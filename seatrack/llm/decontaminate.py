@@ -25,6 +25,8 @@ SAMPLED_STEPS = 5
 #: Hashes of each window of up to 16 words, and of each longer one. Few long windows lie in an item,
 #: so they need more: together these find nine in ten items with the most edits allowed.
 REPETITIONS, LONG_REPETITIONS = 4, 10
+#: Words of the longest windows. Longer walks fall out of step too often; a long item holds many windows.
+LONGEST = 32
 _FILTER_BITS = 22
 
 
@@ -69,9 +71,9 @@ class Walks:
 
     @staticmethod
     def fitting(words: int) -> Walks:
-        """The longest power of two up to 7/10 of the item's words; the stride lets a window lie
-        wholly inside the item wherever the item begins."""
-        window = 1 << int(words * 0.7).bit_length() - 1
+        """The longest power of two up to 7/10 of the item's words and ``LONGEST``; the stride lets a
+        window lie wholly inside the item wherever the item begins."""
+        window = min(LONGEST, 1 << int(words * 0.7).bit_length() - 1)
         return Walks(window, max(1, window * 3 // 7))
 
     def hashes(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:

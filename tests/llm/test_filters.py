@@ -129,10 +129,11 @@ def test_items_are_found_whole_and_edited(spark):
     assert len(found) >= 0.95 * len(planted)
 
 
-def test_most_items_with_the_most_edits_are_found(spark):
+@pytest.mark.parametrize("shortest, longest, count", [(15, 60, 400), (200, 1000, 60)])
+def test_most_items_with_the_most_edits_are_found(spark, shortest, longest, count):
     r = random.Random(5)
     vocabulary = [f"w{k}" for k in range(3000)]
-    items = [r.choices(vocabulary, k=r.randint(15, 60)) for _ in range(400)]
+    items = [r.choices(vocabulary, k=r.randint(shortest, longest)) for _ in range(count)]
     docs = []
     for item in items:
         part = list(item)
