@@ -6,6 +6,7 @@ Everything runs as DataFrame functions; only counts per stratum reach the driver
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -167,9 +168,10 @@ def quality_verdicts(
     max_rejected: float = 0.01,
     doc_id: str = "doc_id",
     text: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Statistics and verdict of every document: ``doc_id``, the stratum, the counts of
-    :func:`text_statistics`, ``base_failed`` and ``kept``.
+    """Statistics and verdict of every document: ``doc_id``, the ``carried`` columns, the stratum,
+    the counts of :func:`text_statistics`, ``base_failed`` and ``kept``.
 
     ``labels`` (``doc_id``, ``quality``) marks good documents with 1; they set the cutoffs for
     each value of ``docs``' column ``stratum``; small strata and null share one. A null text has
@@ -178,7 +180,7 @@ def quality_verdicts(
     """
     counts = text_statistics(F.col(text))
     statistics = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(stratum).alias("stratum"), *(c.alias(n) for n, c in counts.items())
+        F.col(doc_id).alias("doc_id"), *carried, F.col(stratum).alias("stratum"), *(c.alias(n) for n, c in counts.items())
     ).checkpoint()
     good = labels.where("quality = 1").select("doc_id").distinct()
     holdout = statistics.where(~base_failed()).join(good, "doc_id", "left_semi")
