@@ -12,15 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatrack.llm.text import Words, blocks, words_of
 
-#: Documents of each language that a model learns from, chosen by a hash of their id, and the
-#: number of languages: the most frequent ones.
+#: Documents of each language that a model learns from, chosen by a hash of their id.
 DOCS_PER_LANGUAGE = 200
-LANGUAGES = 64
 #: Weights of each language.
 TABLE = 1 << 18
 #: Longest n-gram in bytes, with a mark on each side of the word that makes affixes of some.
@@ -157,26 +155,20 @@ def identify_languages(
 ) -> DataFrame:
     """Language of every document: ``doc_id``, ``lang_pred``, ``score`` and ``shares``.
 
-    The model learns from the text and non-null ``lang`` of rows where ``learn_from`` holds, from a
-    bounded number of documents of each language. ``shares`` maps each language to its share of
-    the text's words, which shows code-switched texts; ``lang_pred`` has the largest share (the
-    first by name of equal ones) and ``score`` is that share. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if there is nothing to learn from.
+    The model learns from the text and non-null ``lang`` of rows where ``learn_from`` holds, from up
+    to ``DOCS_PER_LANGUAGE`` documents of every language there; its size grows with their number.
+    ``shares`` maps each language to its share of the text's words, which shows code-switched texts;
+    ``lang_pred`` has the largest share (the first by name of equal ones) and ``score`` is that
+    share. A text that is null or has no letter is ``und`` with score 0, as is every text if there is nothing to learn from.
     """
     named = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"), learn_from.alias("learn")
     )
     usable = named.where("learn AND lang IS NOT NULL AND text IS NOT NULL")
-    common = [row.lang for row in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    ids = None
-    for language in common:
-        some = usable.where(F.col("lang") == language).select("doc_id", "lang").distinct()
-        some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DOCS_PER_LANGUAGE)
-        ids = some if ids is None else ids.union(some)
-    if ids is None:
-        sample = []
-    else:
-        sample = usable.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").select("text", "lang").collect()
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ids = usable.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(by_hash))
+    ids = ids.where(F.col("place") <= DOCS_PER_LANGUAGE).select("doc_id", "lang")
+    sample = usable.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").select("text", "lang").collect()
     sample = sorted((row.text, row.lang) for row in sample)
     model = docs.sparkSession.sparkContext.broadcast(fit_crf([x for x, _ in sample], [x for _, x in sample]))
 
