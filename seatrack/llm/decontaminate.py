@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ REPETITIONS, LONG_REPETITIONS = 4, 10
 #: Words of the longest windows. Longer walks fall out of step too often; a long item holds many windows.
 LONGEST = 32
 _FILTER_BITS = 22
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def find_items(
@@ -41,9 +44,10 @@ def find_items(
     """Items found in documents: ``doc_id``, ``item_id``, ``start`` (word number), ``edits``.
 
     ``items`` has ``item_id`` and ``text``. Texts are compared without ASCII punctuation and
-    case (A-Z). An item is found where some passage of a document differs from it in at most
-    1 - ``min_similarity`` of the item's words, insertions, deletions and substitutions
-    counted alike; the best passage of each document is returned. Candidates come from hashes
+    case (A-Z); each letter of a script without spaces is a word. An item is found where some passage
+    of a document differs from it in at most 1 - ``min_similarity`` of the item's words or of its
+    letters, insertions, deletions and substitutions counted alike; the passage of each document with
+    the fewest edited words is returned. Candidates come from hashes
     that find an unchanged item always, and nine in ten with the most edits allowed; each is verified exactly, so nothing else is returned.
 
     Items under ``min_words`` words and null texts are not searched; they would match by
@@ -73,7 +77,7 @@ class Walks:
     def fitting(words: int) -> Walks:
         """The longest power of two up to 7/10 of the item's words and ``LONGEST``; the stride lets a
         window lie wholly inside the item wherever the item begins."""
-        window = min(LONGEST, 1 << int(words * 0.7).bit_length() - 1)
+        window = min(LONGEST, 1 << max(1, int(words * 0.7)).bit_length() - 1)
         return Walks(window, max(1, window * 3 // 7))
 
     def hashes(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
@@ -93,16 +97,56 @@ class Walks:
             yield result
 
 
+def _words(texts: pa.Array) -> Words:
+    return words_of(pa.compute.replace_substring_regex(texts, UNSPACED, r" \1 "), folded=True)
+
+
+def _spelled(words: Words, first: int, end: int) -> str:
+    return " ".join(words.spellings.take(pa.array(words.codes[first:end])).to_pylist())
+
+
 def _padded(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.concatenate([hashes, np.zeros(2 * window, np.uint64)])
 
 
+class Letters:
+    """An item's letters, to find passages that differ in few of them."""
+
+    def __init__(self, text: str, min_similarity: float):
+        self.length, self.allowed = len(text), int(len(text) * (1 - min_similarity) + 1e-9)
+        self.triples = [text[i : i + 3] for i in range(len(text) - 2)]
+        self.places: dict[str, int] = {}
+        for place, letter in enumerate(text):
+            self.places[letter] = self.places.get(letter, 0) | 1 << place
+
+    def in_passage(self, text: str) -> bool:
+        # An edit changes three triples at most.
+        there = {text[i : i + 3] for i in range(len(text) - 2)}
+        return sum(x not in there for x in self.triples) <= 3 * self.allowed and self.edits(text) <= self.allowed
+
+    def edits(self, text: str) -> int:
+        """The least edit distance to any part of ``text``, by Myers' algorithm: the bits of a number
+        say where a column of the distance table goes up or down."""
+        every, last = (1 << self.length) - 1, self.length - 1
+        up, down, now, best = every, 0, self.length, self.length
+        for letter in text:
+            same = self.places.get(letter, 0) | down
+            diagonal = ((up + (same & up)) ^ up) | same
+            right_up, right_down = (down | ~(up | diagonal)) & every, up & diagonal
+            now += (right_up >> last & 1) - (right_down >> last & 1)
+            best = min(best, now)
+            right_up, right_down = right_up << 1 & every, right_down << 1 & every
+            up, down = (right_down | ~(right_up | diagonal)) & every, right_up & diagonal
+        return best
+
+
 @dataclass
 class ItemIndex:
     """The searched items, and for each window length their hashes with item and offset."""
 
     ids: list[int | None]
     words: list[np.ndarray]
+    letters: list[Letters]
     tables: list[tuple[Walks, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     min_similarity: float
 
@@ -110,7 +154,7 @@ class ItemIndex:
     def of(items: pa.Table, min_words: int, min_similarity: float) -> ItemIndex:
         column = items.column("text").combine_chunks()
         column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
-        words = words_of(column, folded=True)
+        words = _words(column)
         n_words, symbols = np.diff(words.bounds), words.hashes()
         by_walk: dict[tuple[int, int], list[int]] = {}
         for item, n in enumerate(n_words.tolist()):
@@ -132,7 +176,8 @@ class ItemIndex:
             item, offset = np.tile(item, len(hashes))[order], np.tile(offset, len(hashes))[order]
             tables.append((walks, marks, every, item, offset))
         by_item = np.split(symbols, words.bounds[1:-1])
-        return ItemIndex(items.column("item_id").to_pylist(), by_item, tables, min_similarity)
+        letters = [Letters(_spelled(words, a, b), min_similarity) for a, b in zip(words.bounds, words.bounds[1:])]
+        return ItemIndex(items.column("item_id").to_pylist(), by_item, letters, tables, min_similarity)
 
     def candidates(self, words: Words, hashes_of_words: np.ndarray) -> np.ndarray:
         """Distinct rows of text, item and the word that the item would begin at."""
@@ -151,7 +196,7 @@ class ItemIndex:
 
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
-        words = words_of(batch.column("text"), folded=True)
+        words = _words(batch.column("text"))
         symbols, bounds = words.hashes(), words.bounds.tolist()
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for text, item, begin in index.candidates(words, symbols).tolist():
@@ -162,10 +207,10 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.
             # Words too many or too few before the hashed ones shift the passage.
             first, end = max(begin - allowed, bounds[text]), min(begin + len(sought) + allowed, bounds[text + 1])
             passage = symbols[first:end]
-            if np.isin(sought, passage).sum() < len(sought) - allowed:
-                continue
-            edits = passage_edits(sought, passage)
-            if edits <= allowed:
+            few = np.isin(sought, passage).sum() >= len(sought) - allowed
+            edits = passage_edits(sought, passage) if few else len(sought)
+            if edits <= allowed or index.letters[item].in_passage(_spelled(words, first, end)):
+                edits = edits if few else passage_edits(sought, passage)
                 found = edits, max(begin - bounds[text], 0)
                 best[text, item] = min(best.get((text, item), found), found)
         rows = [(text, index.ids[item], start, edits) for (text, item), (edits, start) in best.items()]

@@ -8,7 +8,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from seatrack.llm.decontaminate import drop_contaminated, find_items, passage_edits
+from seatrack.llm.decontaminate import Letters, drop_contaminated, find_items, passage_edits
 from seatrack.llm.quality_rules import quality_verdicts, tail
 from seatrack.llm.url_filter import build_cascade, filter_urls
 from tests.llm import plain
@@ -162,3 +162,15 @@ def test_passage_edits():
     pairs = [("kitten", "a sitting cat", 2), ("abc", "", 3), ("abc", "xxabcxx", 0), ("abcdef", "xabdefx", 1)]
     for sought, text, edits in pairs:
         assert passage_edits(*(np.array([ord(x) for x in t]) for t in (sought, text))) == edits
+        assert Letters(sought, 0.8).edits(text) == edits
+
+
+def test_unspaced_scripts_and_changed_letters(spark):
+    chinese, thai = "水是由氢和氧两种元素组成的化合物", "น้ำประกอบด้วยไฮโดรเจนและออกซิเจน"
+    english = "photosynthesis converts sunlight carbon dioxide together with water into glucose molecules"
+    # Made-up misspellings: one letter in four of eleven words.
+    changed = english.replace("molecules", "moleculus").replace("glucose", "glucoze").replace("into", "intu").replace("water", "watar")
+    items = spark.createDataFrame([(1, chinese), (2, thai), (3, english)], "item_id long, text string")
+    rows = [(1, f"问题{chinese}。"), (2, f"x {thai}"), (3, f"so {changed} then"), (4, "今天天气很好我们去公园散步吧")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(x.doc_id, x.item_id) for x in find_items(docs, items).collect()} == {(1, 1), (2, 2), (3, 3)}
