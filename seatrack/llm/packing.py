@@ -27,8 +27,8 @@ def _packed(ids: list[int]) -> bytes:
 class WordIds(dict):
     """Token ids of words by their UTF-8 form, as little-endian unsigned 32-bit numbers.
 
-    Texts repeat words, so most are looked up instead of tokenized. Capitals and a point or
-    comma at the end are taken off first, as they make new words of known ones.
+    Texts repeat words, so most are looked up instead of tokenized. Capitals of ASCII words and a
+    point or comma at the end are taken off first, as they make new words of known ones.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -38,7 +38,7 @@ class WordIds(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         lower, model = word.lower(), self.tokenizer.model
-        if lower != word:
+        if lower != word and word.isascii():  # a mark may join a small letter but not its capital
             ids = self[lower]
         elif word.isalpha():
             ids = _packed([x.id for x in model.tokenize(word.decode())])
