@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatrack.llm import byte_bpe
 from seatrack.llm.decontaminate import find_items
+from seatrack.llm.fill_middle import fill_in_middle, original_text
+from seatrack.llm.hard_negatives import mine_negatives
 from seatrack.llm.language_id import identify_languages
 from seatrack.llm.line_dedup import drop_repeated_lines
 from seatrack.llm.loss_difference import score_documents
@@ -30,6 +33,8 @@ URL_RULES = [
 ]
 #: The tokenizer's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
+#: The file of byte-level ranks in the same folder.
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +106,38 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of good, harmless documents predicts each document than one of all."""
     good = table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     return score_documents(table(spark, folder, "documents"), good)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding. The labels of every seventh are moved on by one, as
+    wrong labels would be."""
+    rows = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's text for filling in the middle, and of the text rebuilt from it."""
+    result = fill_in_middle(table(spark, folder, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return result.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids, and of the text decoded from them."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
+    result = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    return result.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -47,6 +47,15 @@ class Words:
         distinct = self.spellings.to_numpy(zero_copy_only=False)
         return pd.util.hash_array(distinct, categorize=False)[self.codes]
 
+    def replace(self, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts with each word replaced by its spelling's token ids, and where each text starts
+        and ends in them. ``ids`` has unsigned 32-bit numbers for every spelling."""
+        every = np.frombuffer(b"".join(ids), np.uint32)
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        first, count = (np.cumsum(counts) - counts)[self.codes], counts[self.codes]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        return every[np.arange(ends[-1]) + np.repeat(first - ends[:-1], count)], ends[self.bounds]
+
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``size`` bytes of text, one row at least."""
