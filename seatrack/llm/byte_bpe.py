@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from seatrack.llm.text import Words, blocks
 
 #: Words whose ids a worker remembers; a full memory is emptied.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Words that one query encodes, and the length in bytes from which a word takes the query for long ones.
 WORDS_PER_QUERY, LONG = 30_000, 256
 
@@ -156,7 +156,7 @@ class Codec:
         self.known = {token: self._packed([rank]) for token, rank in tokens.items()}
         self.whole = dict(self.known)
         self.bytes = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.db.execute("SET enable_progress_bar = false")
         table = pa.table({"id": pa.array(tokens.values(), pa.int32()), "bytes": [x.hex() for x in tokens]})
         self.db.register("given", table)
@@ -213,12 +213,15 @@ def _codec(ranks: str) -> Codec:
     return Codec(ranks)
 
 
-def encode(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: str, decoded: str | None = None, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` (array<int>) of every text, without special tokens.
 
     ``ranks`` is a file that executors can read, with a line for each token: its bytes in base64 and
     its rank, which is its id. A word that is a token is that one; in another word, the leftmost
     pair of tokens that make one of the lowest rank is put together, until none is left.
+    ``decoded`` names a column for what :func:`decode` makes of the ids, found by the same tasks.
     A null or empty text has no ids. Null and repeated doc_ids are kept, a row for each; an empty
     table gives an empty result. Other columns don't matter.
     """
@@ -229,10 +232,14 @@ def encode(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "tex
             words = split_words(block.column("text"))
             ids, ends = words.replace(codec.encode(words.spellings.cast(pa.large_binary()).to_pylist()))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], ["doc_id", "ids"])
+            columns = {"doc_id": block.column("doc_id"), "ids": lists}
+            if decoded:
+                columns[decoded] = codec.decode(lists)
+            yield pa.RecordBatch.from_pydict(columns)
 
     columns = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
-    return columns.mapInArrow(encoded, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return columns.mapInArrow(encoded, f"{schema}, `{decoded}` binary" if decoded else schema)
 
 
 def decode(tokens: DataFrame, ranks: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -244,7 +251,7 @@ def decode(tokens: DataFrame, ranks: str, ids: str = "ids", output: str = "decod
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for batch in batches:
+        for batch in blocks(batches, ids, 1 << 20):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, codec.decode(batch.column(ids))], [*batch.schema.names, output]
             )

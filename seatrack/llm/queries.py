@@ -134,7 +134,7 @@ def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level token ids, and of the text decoded from them."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
-    result = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    result = byte_bpe.encode(table(spark, folder, "documents"), ranks, decoded="decoded")
     return result.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -58,9 +58,12 @@ class Words:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about ``size`` bytes of text, one row at least."""
+    """The batches cut into runs of rows with about ``size`` bytes of text, or list elements, one row
+    at least."""
     for batch in batches:
-        lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pa.compute.list_value_length if pa.types.is_list(values.type) else pa.compute.binary_length
+        lengths = length(values).fill_null(0).to_numpy(zero_copy_only=False)
         block = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(lengths)]
         for start, end in zip(cuts, cuts[1:]):
