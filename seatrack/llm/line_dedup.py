@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatrack.session import new_work_dir
 
-SPACES = r"[\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\f\r"
 #: A line that makes up this share of all lines is handled apart, so there are at most 1,000.
 HOT_SHARE = 0.001
 #: Rows of the sample that finds them; a missed one costs time, not a result.
@@ -16,8 +16,7 @@ SAMPLED_ROWS = 1_000_000
 
 def line_key(line: Column) -> Column:
     """The line without white space at its ends and with A-Z lower-cased."""
-    stripped = F.regexp_replace(line, rf"^{SPACES}|{SPACES}$", "")
-    return F.translate(stripped, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(F.btrim(line, F.lit(SPACES)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def repeated_lines(

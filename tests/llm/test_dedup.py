@@ -59,6 +59,14 @@ def test_a_very_frequent_line_is_dropped_like_others(spark):
     assert {r.doc_id for r in result.where("n_dropped = 0").collect()} == {0}
 
 
+def test_only_ascii_space_is_trimmed_from_line_keys(spark):
+    """Other line ends count as text, and a long run of spaces inside a line takes no time."""
+    wide = "left" + " " * 100_000 + "right"
+    rows = [(1, "other words here"), (2, "other words here \x85"), (3, "\t\x0b Other words here\f\r "), (4, wide), (5, f" {wide} ")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dropped for r in found} == {1: 0, 2: 0, 3: 1, 4: 0, 5: 1}
+
+
 @pytest.mark.parametrize("step", [simhash_groups, drop_repeated_lines, drop_repeated_windows])
 def test_empty_tables_repeated_rows_and_null_ids(spark, step):
     assert step(spark.createDataFrame([], "doc_id long, text string")).count() == 0
