@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatrack.llm.text import blocks
+from seatrack.llm.text import blocks, words_of
 
 #: Words whose ids a task remembers; a full memory is emptied.
 REMEMBERED = 800_000
@@ -42,7 +43,7 @@ class WordIds(dict):
             ids = self[lower]
         elif word.isalpha():
             ids = _packed([x.id for x in model.tokenize(word.decode())])
-        elif word[-1:] in (b".", b",") and word[:-1].decode().isalpha():
+        elif word[-1:] in (b".", b",") and word[:-1].isalpha():  # ASCII: a mark would stay with the point
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             text = self.tokenizer.normalizer.normalize_str(word.decode())
@@ -71,9 +72,25 @@ class Encoder:
     def joined(self, text: str) -> bytes:
         return b"".join([self.words[x] for x in text.encode().split()])
 
-    def encode(self, text: str) -> bytes:
-        special = not self.by_word or any(x in text for x in self.added)
-        return self.whole(text) if special else self.joined(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text; a null one has none. Each distinct word is looked up once."""
+        special = np.full(len(texts), not self.by_word)
+        for token in self.added:
+            special |= pa.compute.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        words = words_of(pa.compute.if_else(pa.array(special), None, texts))
+        found = [self.words[x] for x in words.spellings.cast(pa.large_binary()).to_pylist()]
+        ids, ends = words.replace(found)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        encoded = [data[start:end] for start, end in zip(ends, ends[1:])]
+        for row in np.flatnonzero(special).tolist():
+            encoded[row] = self.whole(texts[row].as_py() or "")
+        return encoded
+
+
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """A worker's encoder, which later tasks of the worker use again."""
+    return Encoder(path)
 
 
 def tokenize(
@@ -90,11 +107,11 @@ def tokenize(
     end, size = _packed([end_id]), 4 * max_length
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in blocks(batches, "text"):
             rows = []
-            for row, value in enumerate(batch.column("text").to_pylist()):
-                ids = encoder.encode(value or "") + end
+            for row, ids in enumerate(encoder.encode(batch.column("text"))):
+                ids += end
                 rows += [(row, k, ids[k * size : (k + 1) * size]) for k in range(-(-len(ids) // size))]
             row, piece, ids = zip(*rows)
             piece = pa.array(piece, pa.int32())
