@@ -14,13 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrack.llm.text import Words, blocks, words_of
 
-#: Items that one pass over the corpus searches; more items take more passes.
-ITEMS_PER_PASS = 20_000
+#: Words of items that one pass over the corpus searches, some 300 bytes of index each; more take more
+#: passes.
+WORDS_PER_PASS = 200_000
 #: Steps that one hash samples.
 SAMPLED_STEPS = 5
 #: Hashes of each window of up to 16 words, and of each longer one. Few long windows lie in an item,
@@ -54,16 +56,30 @@ def find_items(
     chance. Equal items are each found, repeated rows and rows without an id are searched like
     others, and an empty table on either side gives an empty result.
     """
-    passes = -(-items.count() // ITEMS_PER_PASS)
     found = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, item_id long, start long, edits long"
     results = docs.sparkSession.createDataFrame([], schema)
+    for index in _indexes(items, min_words, min_similarity):
+        results = results.union(found.mapInArrow(lambda x, s=index: _search(x, s.value), schema))
+    return results
+
+
+def unsearched_items(items: DataFrame, min_words: int = 6) -> DataFrame:
+    """The items that :func:`find_items` leaves out: those without text or with too few words."""
+    letters = F.regexp_replace(F.coalesce("text", F.lit("")), UNSPACED, " $1 ")
+    words = F.regexp_count(letters, F.lit(r"[^\x00-\x20\x7F!-/:-@\[-`{-~]+"))
+    return items.where(words < min_words)
+
+
+def _indexes(items: DataFrame, min_words: int, min_similarity: float) -> Iterator[Broadcast]:
+    """The items in parts of about ``WORDS_PER_PASS`` words, each sent to all tasks."""
+    words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
+    passes = 1 + words // WORDS_PER_PASS
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         index = ItemIndex.of(part.select("item_id", "text").toArrow(), min_words, min_similarity)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        results = results.union(found.mapInArrow(lambda x, s=shared: _search(x, s.value), schema))
-    return results
+        yield items.sparkSession.sparkContext.broadcast(index)
+        del index
 
 
 @dataclass
@@ -194,25 +210,31 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
+def _matches(texts: pa.Array, index: ItemIndex) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each text and item found in it: the edits, and the word that the passage starts at."""
+    words = _words(texts)
+    symbols, bounds = words.hashes(), words.bounds.tolist()
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for text, item, begin in index.candidates(words, symbols).tolist():
+        if best.get((text, item), (1, 0))[0] == 0:
+            continue
+        sought = index.words[item]
+        allowed = int(len(sought) * (1 - index.min_similarity) + 1e-9)
+        # Words too many or too few before the hashed ones shift the passage.
+        first, end = max(begin - allowed, bounds[text]), min(begin + len(sought) + allowed, bounds[text + 1])
+        passage = symbols[first:end]
+        few = np.isin(sought, passage).sum() >= len(sought) - allowed
+        edits = passage_edits(sought, passage) if few else len(sought)
+        if edits <= allowed or index.letters[item].in_passage(_spelled(words, first, end)):
+            edits = edits if few else passage_edits(sought, passage)
+            found = edits, max(begin - bounds[text], 0)
+            best[text, item] = min(best.get((text, item), found), found)
+    return best
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "text"):
-        words = _words(batch.column("text"))
-        symbols, bounds = words.hashes(), words.bounds.tolist()
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, begin in index.candidates(words, symbols).tolist():
-            if best.get((text, item), (1, 0))[0] == 0:
-                continue
-            sought = index.words[item]
-            allowed = int(len(sought) * (1 - index.min_similarity) + 1e-9)
-            # Words too many or too few before the hashed ones shift the passage.
-            first, end = max(begin - allowed, bounds[text]), min(begin + len(sought) + allowed, bounds[text + 1])
-            passage = symbols[first:end]
-            few = np.isin(sought, passage).sum() >= len(sought) - allowed
-            edits = passage_edits(sought, passage) if few else len(sought)
-            if edits <= allowed or index.letters[item].in_passage(_spelled(words, first, end)):
-                edits = edits if few else passage_edits(sought, passage)
-                found = edits, max(begin - bounds[text], 0)
-                best[text, item] = min(best.get((text, item), found), found)
+        best = _matches(batch.column("text"), index)
         rows = [(text, index.ids[item], start, edits) for (text, item), (edits, start) in best.items()]
         text, item, start, edits = zip(*rows) if rows else ([], [], [], [])
         numbers = [pa.array(x, pa.int64()) for x in (item, start, edits)]
@@ -232,7 +254,20 @@ def passage_edits(sought: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold an item."""
-    found = find_items(docs, items, doc_id=doc_id, text=text).select(F.col("doc_id").alias("__found")).distinct()
-    return docs.join(found, docs[doc_id] == found["__found"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, min_words: int = 6, text: str = "text"
+) -> DataFrame:
+    """``docs`` without the documents that hold an item, as :func:`find_items` finds them.
+
+    Each document is searched and passed on by the same task, so neither ids nor a join are needed.
+    """
+
+    def clean(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, text):
+            kept = np.ones(len(batch), bool)
+            kept[[found for found, _ in _matches(batch.column(text), index.value)]] = False
+            yield batch.filter(pa.array(kept))
+
+    for index in _indexes(items, min_words, min_similarity):
+        docs = docs.mapInArrow(lambda x, s=index: clean(x, s), docs.schema)
+    return docs

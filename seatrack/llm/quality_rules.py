@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: beforehand and the same for all rules, so the labelled documents only test them.
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01)
 
+#: Labelled good documents from which :func:`keep_good` learns its cutoffs, chosen by a hash of their ids.
+LABELLED = 1_000_000
+
 #: The rules: a share of each document by the statistics of :func:`text_statistics`.
 RULES = {
     "symbols": "n_symbols / n_words",
@@ -186,3 +189,29 @@ def quality_verdicts(
     holdout = statistics.where(~base_failed()).join(good, "doc_id", "left_semi")
     cutoffs = safe_cutoffs(holdout, "stratum", max_rejected)
     return judge(statistics, cutoffs, "stratum").withColumnRenamed("stratum", stratum)
+
+
+def keep_good(
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_rejected: float = 0.01,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """``docs`` without the rows that :func:`quality_verdicts` would reject.
+
+    The cutoffs come from at most about ``LABELLED`` labelled documents. Then each row is judged where
+    it is read, so whole texts are neither stored nor shuffled.
+    """
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("__good")).distinct()
+    share_of_labels = 1 + good.count() // LABELLED
+    good = good.where(F.pmod(F.xxhash64("__good"), F.lit(share_of_labels)) == 0)
+    counts = [c.alias(n) for n, c in text_statistics(F.col(text)).items()]
+    # With a row number in between, Spark doesn't count anew for every rule of the filter after it.
+    counts.append(F.monotonically_increasing_id().alias("row"))
+    labelled = docs.join(F.broadcast(good), docs[doc_id] == good["__good"], "left_semi")
+    holdout = labelled.select(F.col(stratum).alias("stratum"), *counts).where(~base_failed())
+    cutoffs = safe_cutoffs(holdout, "stratum", max_rejected)
+    counted = docs.select(F.struct("*").alias("document"), F.col(stratum).alias("stratum"), *counts)
+    return judge(counted, cutoffs, "stratum").where("kept").select("document.*")

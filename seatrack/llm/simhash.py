@@ -6,7 +6,7 @@ few word operations per bit update many distances at once, held in carry-save co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -27,9 +27,15 @@ CHUNK = 1 << 17
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Fingerprint and group of every document: ``doc_id``, ``fingerprint``, ``component_id``.
+    """Fingerprint and group of every document: ``doc_id``, the ``carried`` columns, ``fingerprint``,
+    ``component_id``.
 
     Texts are lower-cased (A-Z) and cut into words at ASCII white space. A fingerprint bit is
     set if it is set in over half of the XXH64 hashes (seed 42) of the text's word shingles,
@@ -46,7 +52,8 @@ def simhash_groups(
     """
     if not 0 <= max_distance < 4:
         raise ValueError("max_distance must be 0 to 3")
-    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("bits")).checkpoint()
+    bits = fingerprint(F.col(text), shingle_words).alias("bits")
+    marked = docs.select(F.col(doc_id).alias("doc_id"), *carried, bits).checkpoint()
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
     masks = band_masks(max_distance)
     keyed = (
@@ -62,7 +69,7 @@ def simhash_groups(
         "bits", F.coalesce("component", "node").alias("component_id")
     )
     return marked.join(found, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", *carried, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 

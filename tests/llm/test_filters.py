@@ -8,8 +8,8 @@ from math import comb
 import numpy as np
 import pytest
 
-from seatrack.llm.decontaminate import Letters, drop_contaminated, find_items, passage_edits
-from seatrack.llm.quality_rules import quality_verdicts, tail
+from seatrack.llm.decontaminate import Letters, drop_contaminated, find_items, passage_edits, unsearched_items
+from seatrack.llm.quality_rules import keep_good, quality_verdicts, tail
 from seatrack.llm.url_filter import build_cascade, filter_urls
 from tests.llm import plain
 
@@ -174,3 +174,18 @@ def test_unspaced_scripts_and_changed_letters(spark):
     rows = [(1, f"问题{chinese}。"), (2, f"x {thai}"), (3, f"so {changed} then"), (4, "今天天气很好我们去公园散步吧")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(x.doc_id, x.item_id) for x in find_items(docs, items).collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
+def test_items_that_are_not_searched_are_named(spark):
+    rows = [(1, "one two three four five six"), (2, "five - words, are too . few"), (3, None), (4, ""), (5, "漢字漢字漢字")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    assert {r.item_id for r in unsearched_items(items).collect()} == {2, 3, 4}
+
+
+def test_documents_are_kept_by_their_verdicts(spark, small):
+    docs, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("documents", "labels"))
+    kept = {r.doc_id for r in quality_verdicts(docs, labels).where("kept").collect()}
+    result = keep_good(docs.withColumn("n_words", docs.source), labels)
+    assert result.columns == [*docs.columns, "n_words"]
+    assert {r.doc_id for r in result.collect()} == kept and len(kept) < docs.count()
+    assert keep_good(docs.limit(0), labels).count() == 0
