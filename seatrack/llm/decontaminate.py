@@ -66,8 +66,9 @@ def find_items(
 
 def unsearched_items(items: DataFrame, min_words: int = 6) -> DataFrame:
     """The items that :func:`find_items` leaves out: those without text or with too few words."""
-    letters = F.regexp_replace(F.coalesce("text", F.lit("")), UNSPACED, " $1 ")
-    words = F.regexp_count(letters, F.lit(r"[^\x00-\x20\x7F!-/:-@\[-`{-~]+"))
+    unspaced = UNSPACED.replace(r"\p{", r"\p{Is")  # Java's names of scripts
+    letters = F.regexp_replace(F.coalesce("text", F.lit("")), unspaced, " $1 ")
+    words = F.regexp_count(letters, F.lit(r"[^\x20\x09-\x0D\p{Punct}]+"))
     return items.where(words < min_words)
 
 

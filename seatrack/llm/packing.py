@@ -74,16 +74,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text; a null one has none. Each distinct word is looked up once."""
-        special = np.full(len(texts), not self.by_word)
-        for token in self.added:
-            special |= pa.compute.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
-        words = words_of(pa.compute.if_else(pa.array(special), None, texts))
-        found = [self.words[x] for x in words.spellings.cast(pa.large_binary()).to_pylist()]
-        ids, ends = words.replace(found)
+        if not self.by_word:
+            return [self.whole(x or "") for x in texts.to_pylist()]
+        words = words_of(texts)
+        ids, ends = words.replace([self.words[x] for x in words.spellings.cast(pa.large_binary()).to_pylist()])
         data, ends = ids.tobytes(), (4 * ends).tolist()
         encoded = [data[start:end] for start, end in zip(ends, ends[1:])]
-        for row in np.flatnonzero(special).tolist():
-            encoded[row] = self.whole(texts[row].as_py() or "")
+        for token in self.added:
+            for row in np.flatnonzero(pa.compute.match_substring(texts, token).fill_null(False)).tolist():
+                encoded[row] = self.whole(texts[row].as_py())
         return encoded
 
 
