@@ -25,59 +25,56 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-class WordIds(dict):
-    """Token ids of words by their UTF-8 form, as little-endian unsigned 32-bit numbers.
+class Encoder:
+    """Token ids without special tokens, as little-endian unsigned 32-bit numbers.
 
-    Texts repeat words, so most are looked up instead of tokenized. Capitals of ASCII words and a
-    point or comma at the end are taken off first, as they make new words of known ones.
+    Texts repeat words. Where a tokenizer gives a word the same ids in every text, each is tokenized
+    once and remembered.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        lower, model = word.lower(), self.tokenizer.model
-        if lower != word and word.isascii():  # a mark may join a small letter but not its capital
-            ids = self[lower]
-        elif word.isalpha():
-            ids = _packed([x.id for x in model.tokenize(word.decode())])
-        elif word[-1:] in (b".", b",") and word[:-1].isalpha():  # ASCII: a mark would stay with the point
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            text = self.tokenizer.normalizer.normalize_str(word.decode())
-            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-            ids = _packed([x.id for part, _ in parts for x in model.tokenize(part)])
-        self[word] = ids
-        return ids
-
-
-class Encoder:
-    """``tokenizer.encode`` without special tokens, word by word where that gives the same ids."""
-
     #: Texts that only a tokenizer which ignores case and white space encodes word by word.
     TRIALS = ("Two  words, apart.\n", " don't 1st\tW\u00d6RTER, x2.. (\u00e9t\u00e9.)")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = WordIds(self.tokenizer)
+        self.known: dict[str, bytes] = {}
         self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        parts = self.tokenizer.normalizer and self.tokenizer.pre_tokenizer
-        self.by_word = bool(parts) and all(self.joined(x) == self.whole(x) for x in self.TRIALS)
+        self.by_word = all(b"".join(self.words(x.split())) == self.whole(x) for x in self.TRIALS)
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def joined(self, text: str) -> bytes:
-        return b"".join([self.words[x] for x in text.encode().split()])
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. New ones are tokenized together, and their ids told apart by where
+        the tokens begin."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        forms = {x: self._forms(x) for x in words if x not in self.known}
+        new = [x for x in {part for form in forms.values() for part in form} if x not in self.known]
+        groups = [new[i : i + 1000] for i in range(0, len(new), 1000)]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(x) for x in groups], add_special_tokens=False)):
+            starts = np.cumsum([0, *[len(x) + 1 for x in group]])
+            word = np.searchsorted(starts, [start for start, _ in found.offsets], "right") - 1
+            ids, ends = _packed(found.ids), (4 * np.cumsum(np.bincount(word, minlength=len(group)))).tolist()
+            self.known.update(zip(group, [ids[start:end] for start, end in zip([0, *ends], ends)]))
+        self.known.update((x, b"".join([self.known[part] for part in form])) for x, form in forms.items())
+        return [self.known[x] for x in words]
+
+    @staticmethod
+    def _forms(word: str) -> tuple[str, ...]:
+        """An ASCII word in small letters and without the point or comma after it, as most of these
+        are known. In other words a mark may join a small letter but not its capital."""
+        if not word.isascii():
+            return (word,)
+        word = word.lower()
+        return (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word,)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of every text; a null one has none. Each distinct word is looked up once."""
+        """The ids of every text; a null one has none."""
         if not self.by_word:
             return [self.whole(x or "") for x in texts.to_pylist()]
         words = words_of(texts)
-        ids, ends = words.replace([self.words[x] for x in words.spellings.cast(pa.large_binary()).to_pylist()])
+        ids, ends = words.replace(self.words(words.spellings.to_pylist()))
         data, ends = ids.tobytes(), (4 * ends).tolist()
         encoded = [data[start:end] for start, end in zip(ends, ends[1:])]
         for token in self.added:
