@@ -31,30 +31,42 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
     """Report rows of plain CSV files: file_name (the file's base name), line_no (1-based data
     line) and the 26 report columns typed, with missing values as NULL, and ``extra`` (NULL
     unless the file has columns the feed does not define). Files may differ in their columns; one
-    without a column of the feed fails the job."""
-    reader = (
-        spark.read.option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "false")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-    )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    # A schema of its own keeps every file's columns, not just as many as the first file has.
-    fields = [f"_c{i}" for i in range(MOST_COLUMNS + 1)]
-    text = reader.schema(", ".join(f"{c} string" for c in fields)).csv(paths)
-    too_wide = F.concat(F.lit(f"more than {MOST_COLUMNS} columns in "), F.col("_metadata.file_name"))
-    rows = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        F.when(F.col(fields[-1]).isNull(), F.array(*fields[:-1])).otherwise(F.raise_error(too_wide)).alias("values"),
+    without a column of the feed fails the job. So does a line with more fields than its file's header, and a
+    quoted text with a line break: lines are read apart, so that large files can be split. Files with
+    such texts can be read as archives."""
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    paths = [paths] if isinstance(paths, str) else paths
+    fields = ", ".join(f"_{i} string" for i in range(MOST_COLUMNS))
+    options = {"quote": '"', "escape": '"', "emptyValue": "", "maxCharsPerColumn": "-1"}
+    file_name, line = F.col("_metadata.file_name"), F.col("value")
+    values = F.from_csv(line, fields, options)
+    too_wide = F.concat(F.lit(f"more than {MOST_COLUMNS} columns in "), "file_name")
+    # Quotes within a quoted text are doubled, so only a text that goes on in the next line has an odd number.
+    broken = F.concat(F.lit("line break within quotes in "), "file_name", F.lit(": "), F.left(line, F.lit(200)))
+    rows = (
+        reader.text(paths)
+        .where(F.trim(line) != "")
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            file_name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            "value",
+            values.alias("v"),
+            # Commas outside of quotes; the parser doesn't tell empty fields at the end from absent ones.
+            (F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1).alias("width"),
+        )
+        .select(
+            "path",
+            "file_name",
+            "split",
+            "id",
+            "width",
+            F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, F.raise_error(broken))
+            .when(F.col("width") > MOST_COLUMNS, F.raise_error(too_wide))
+            .otherwise(F.array(*[f"v._{i}" for i in range(MOST_COLUMNS)]))
+            .alias("values"),
+        )
     )
     splits = rows.groupBy("path", "split").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")
@@ -80,6 +92,7 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
     headers = numbered.where(F.col("line_no") == 0).select(
         "path",
         F.when(F.size(absent) == 0, unknown).otherwise(F.raise_error(no_column)).alias("unknown"),
+        F.col("width").alias("columns"),
         *[
             F.array_position("values", _COLUMN_TO_HEADER[c]).cast("int").alias(f"_at_{c}")
             for c in REPORT_COLUMNS
@@ -89,9 +102,10 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
         "unknown", lambda x: F.concat(x["name"], F.lit("="), F.coalesce(F.get("values", x["at"]), F.lit("")))
     )
     data = numbered.where(F.col("line_no") > 0).join(F.broadcast(headers), "path")
+    where = F.concat(F.lit("more fields than columns in "), "file_name", F.lit(" line "), F.col("line_no").cast("string"))
     raw = data.select(
         "file_name",
-        "line_no",
+        F.when(F.col("width") > F.col("columns"), F.raise_error(where)).otherwise(F.col("line_no")).cast("long").alias("line_no"),
         *[
             F.when(F.col(f"_at_{c}") > 0, F.get("values", F.col(f"_at_{c}") - 1)).alias(c)
             for c in REPORT_COLUMNS

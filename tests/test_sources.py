@@ -94,6 +94,23 @@ def test_absent_columns_and_unreadable_numbers_fail(spark, tmp_path, old, new, m
         scan_csv(spark, str(tmp_path / "plain")).collect()
 
 
+@pytest.mark.parametrize(
+    ("old", "new", "message"),
+    [("AARHUS, DK", "AARHUS,\nDK", "line break within quotes in plain"), ("12.5,N/A", "12.5,N/A,more", "more fields than columns in plain line 2")],
+)
+def test_lines_that_would_be_misread_fail(spark, tmp_path, old, new, message):
+    text = "\n".join([HEADER, *ROWS]).replace(old, new)
+    (tmp_path / "plain").write_text(text + "\n")
+    with pytest.raises(Exception, match=message):
+        scan_csv(spark, str(tmp_path / "plain")).collect()
+
+
+def test_quotes_and_blank_lines_of_plain_files(spark, tmp_path):
+    (tmp_path / "plain").write_text("\r\n".join([HEADER, ROWS[0], "", *ROWS[1:]]) + "\r\n")
+    rows = sorted(scan_csv(spark, str(tmp_path / "plain")).collect(), key=lambda r: r.line_no)
+    assert [(r.line_no, r.destination) for r in rows] == [(1, "AARHUS, DK"), (2, None), (3, 'say "hi"')]
+
+
 def test_country_sheet_keeps_its_order_and_text(spark, tmp_path):
     (tmp_path / "mid.csv").write_text('Note,Allocated to,Digit\nx," Åland, ""isles"" ",230\n,,219\n,"two\nlines",219\n')
     rows = [tuple(r) for r in scan_country_sheet(spark, str(tmp_path / "mid.csv")).collect()]
