@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/four-digit year, then hour:minute:second, each field with or without a leading zero.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-
+# ``\z`` is the very end, where ``$`` would also allow a line break after the time.
+DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def _epoch() -> Column:

@@ -45,6 +45,7 @@ def test_day_first_times_parse_strictly_without_zone_shift(spark):
         "1/3/2024 0:0:7": dt.datetime(2024, 3, 1, 0, 0, 7),
         "31/03/2024 02:30:00": dt.datetime(2024, 3, 31, 2, 30, 0),
         "29/02/2024 23:59:50": dt.datetime(2024, 2, 29, 23, 59, 50),
+        "25/03/2024 00:01:05\n": None,
         "31/02/2024 12:00:00": None,
         "01/03/2024 25:00:00": None,
         "01/03/2024 00:00:60": None,
