@@ -83,21 +83,24 @@ def _timed(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- dictionaries and countries
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows``, computed once into a work folder. Spark knows the true size of what it reads from there,
+    so joins with a small table stay broadcast joins however large the reports behind it are."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return D.new_entries(valid_reports(spark, folder), read_prior_dictionaries(spark, folder))
+    # Ids need the new names twice; the reports are scanned for them once.
+    known = read_prior_dictionaries(spark, folder)
+    return D.assign_ids(stored(D.dictionary_additions(valid_reports(spark, folder), known), "new-names"), known)
 
 
 def _dictionaries(spark: SparkSession, folder: str) -> DataFrame:
-    """All three dictionaries after the load, computed once and checkpointed.
-
-    The dictionaries are small, but each lookup join would otherwise repeat the whole
-    sub-plan that finds new names (a scan and several aggregations of the reports), pruned
-    differently each time so that no exchange could be reused. Checkpointing to the shared
-    checkpoint folder computes it once and hands the joins a table of known size.
-    """
-    checkpoint_root(spark)
-    stored = read_prior_dictionaries(spark, folder)
-    return D.all_dictionaries(stored, _entries(spark, folder)).checkpoint(eager=True)
+    """All three dictionaries after the load, for the lookup joins."""
+    known = read_prior_dictionaries(spark, folder)
+    return stored(D.all_dictionaries(known, _entries(spark, folder)).coalesce(1), "dictionaries")
 
 
 def _dictionary_table(spark: SparkSession, folder: str, dictionary: str) -> DataFrame:
@@ -265,7 +268,7 @@ def voyages(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Where each vessel was last seen, with its name, ship type and country."""
-    seen = P.latest_positions(C.with_times(valid_reports(spark, folder)), read_prior_tracks(spark, folder))
+    seen = P.latest_positions(_timed(spark, folder), read_prior_tracks(spark, folder))
     dictionaries = _dictionaries(spark, folder)
     sheet = read_country_sheet(spark, folder)
     profiles = V.vessel_profiles(valid_reports(spark, folder), dictionaries, sheet)
@@ -275,7 +278,7 @@ def latest_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Where every vessel was at each full hour, interpolated between close reports."""
-    return P.hourly_positions(C.with_times(valid_reports(spark, folder)))
+    return P.hourly_positions(_timed(spark, folder))
 
 
 def traffic_density(spark: SparkSession, folder: str) -> DataFrame:

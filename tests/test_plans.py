@@ -39,3 +39,11 @@ def test_per_station_steps_reuse_the_cleaning_shuffle(spark, small):
         text = plan_text(df)
         assert text.count("Exchange hashpartitioning") == 1
         assert "REPARTITION_BY_COL" in text
+
+
+def test_dictionaries_keep_their_true_size(spark, small, data_root):
+    """Lookup joins broadcast the dictionaries: their estimated size doesn't follow the reports'."""
+    for folder in (small, f"{data_root}/sf0.1"):
+        dictionaries = jobs._dictionaries(spark, folder)
+        size = dictionaries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert int(str(size)) < 20_000

@@ -41,6 +41,26 @@ def reports(spark, small):
     return by_vessel
 
 
+def write_reports(spark, folder, rows):
+    """A feed made up for a test: ``rows`` are (file, line, time of 25/03/2024, mmsi, latitude, more columns)."""
+    names = [f.name for f in REPORTS_SCHEMA]
+    full = [
+        {"file_name": f, "line_no": n, "ts_text": f"25/03/2024 {t}", "mmsi": m, "latitude": y, "longitude": 10.0} | rest
+        for f, n, t, m, y, rest in rows
+    ]
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in full], REPORTS_SCHEMA).write.parquet(f"{folder}/ais_reports.parquet")
+
+
+def test_a_repeated_line_does_not_count_as_the_last(spark, tmp_path, small):
+    """The repeat in line 3 comes after another report of the same second, but is dropped."""
+    rows = [("a.zip", 1, "12:00:00", 7, 50.0, {}), ("a.zip", 2, "12:00:00", 7, 51.0, {}), ("a.zip", 3, "12:00:00", 7, 50.0, {})]
+    write_reports(spark, tmp_path, rows)
+    assert [r.latitude for r in jobs.hourly_positions(spark, str(tmp_path)).collect()] == [51.0]
+    for name in ("country_sheet", "prior_countries", "prior_dictionaries", "prior_vessels", "prior_tracks"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    assert [r.latitude for r in jobs.latest_positions(spark, str(tmp_path)).where("mmsi = 7").collect()] == [51.0]
+
+
 def close(got, want):
     assert len(got) == len(want)
     for a, b in zip(sorted(got, key=str), sorted(want, key=str)):
