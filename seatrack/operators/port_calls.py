@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ AT_REST = ("Moored", "At anchor")
 
 
 def calls(timed: DataFrame) -> DataFrame:
-    """mmsi, call_no, latitude, longitude, arrival, departure, sailed_km.
+    """mmsi, call_no, latitude, longitude, arrival, departure, sailed_km, and file_name and line_no of
+    the first report.
 
     ``timed`` are cleaned reports with their ``timestamp``; a vessel's usable ones are taken in
     time order, ties by file and line. A call starts at a report of a vessel at rest and goes
@@ -36,44 +37,65 @@ def calls(timed: DataFrame) -> DataFrame:
         reports.join(ships, "mmsi", "left_semi")
         .repartition("mmsi")
         .sortWithinPartitions("mmsi", "timestamp", "file_name", "line_no")
-        .select("mmsi", epoch_seconds(F.col("timestamp")).alias("time"), "latitude", "longitude", "rests")
+        .select("mmsi", epoch_seconds(F.col("timestamp")).alias("time"), "latitude", "longitude", "rests", "file_name", "line_no")
+    )
+    schema = (
+        "mmsi long, call_no long, latitude double, longitude double, arrived double, left double, sailed_km double, "
+        "file_name string, line_no long"
     )
-    schema = "mmsi long, call_no long, latitude double, longitude double, arrived double, left double, sailed_km double"
     times = {"arrival": from_epoch_seconds(F.col("arrived")), "departure": from_epoch_seconds(F.col("left"))}
     return ordered.mapInPandas(_calls, schema).select(
-        "mmsi", "call_no", "latitude", "longitude", *[c.alias(n) for n, c in times.items()], "sailed_km"
+        "mmsi", "call_no", "latitude", "longitude", *[c.alias(n) for n, c in times.items()], "sailed_km", "file_name", "line_no"
     )
 
 
-def _km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    a, b = math.radians(lat1), math.radians(lat2)
-    h = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
-    return 2 * EARTH_KM * math.asin(min(1.0, math.sqrt(h)))
+def km_between(lat1, lon1, lat2, lon2):
+    """Great-circle distances of positions in degrees, as numbers or numpy arrays."""
+    a, b = np.radians(lat1), np.radians(lat2)
+    h = np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_KM * np.arcsin(np.minimum(1.0, np.sqrt(h)))
 
 
 def _calls(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["mmsi", "call_no", "latitude", "longitude", "arrived", "left", "sailed_km"]
+    """Steps from call to call. What lies between is searched in growing runs of reports at once."""
+    columns = ["mmsi", "call_no", "latitude", "longitude", "arrived", "left", "sailed_km", "file_name", "line_no"]
     vessel, number, call, before, sailed = None, 0, None, None, 0.0
     for frame in frames:
         ended = []
-        for mmsi, time, lat, lon, rests in frame.itertuples(index=False, name=None):
+        for mmsi, rows in frame.groupby("mmsi", sort=False):
             if mmsi != vessel:
                 if call:
                     ended.append(call)
                 vessel, number, call, before, sailed = mmsi, 0, None, None, 0.0
-            if before and before != (lat, lon):
-                sailed += _km(*before, lat, lon)
-            before = lat, lon
-            if call:
-                if _km(call[2], call[3], lat, lon) <= RADIUS_KM:
-                    call[5], sailed = time, 0.0
-                    continue
-                ended.append(call)
-                call = None
-            if rests:
-                number += 1
-                call = [mmsi, number, lat, lon, time, time, sailed if number > 1 else None]
-                sailed = 0.0
+            time, lat, lon, rests = (rows[c].to_numpy() for c in ("time", "latitude", "longitude", "rests"))
+            # The way from each report's predecessor to it.
+            from_lat, from_lon = (np.append(x, y[:-1]) for x, y in zip(before or (lat[0], lon[0]), (lat, lon)))
+            way, resting = km_between(from_lat, from_lon, lat, lon), np.flatnonzero(rests)
+            before, at = (lat[-1], lon[-1]), 0
+            while at < len(time):
+                if not call:
+                    k = np.searchsorted(resting, at)
+                    start = resting[k] if k < len(resting) else len(time)
+                    sailed += way[at : start + 1].sum()
+                    if start == len(time):
+                        break
+                    number += 1
+                    call = [mmsi, number, lat[start], lon[start], time[start], time[start], sailed if number > 1 else None]
+                    call += [rows["file_name"].iloc[start], rows["line_no"].iloc[start]]
+                    at, sailed = start + 1, 0.0
+                end, size = at, 64
+                while end < len(time):
+                    away = np.flatnonzero(km_between(call[2], call[3], lat[end : end + size], lon[end : end + size]) > RADIUS_KM)
+                    if len(away):
+                        end += away[0]
+                        break
+                    end, size = min(len(time), end + size), 2 * size
+                if end > at:
+                    call[5] = time[end - 1]
+                if end < len(time):
+                    ended.append(call)
+                    call = None
+                at = end
         yield pd.DataFrame(ended, columns=columns)
     if call:
         yield pd.DataFrame([call], columns=columns)

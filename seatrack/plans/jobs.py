@@ -9,16 +9,23 @@ and reused by exchange reuse.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seatrack.operators import arrivals as A
 from seatrack.operators import clean as C
 from seatrack.operators import countries as K
 from seatrack.operators import dictionaries as D
 from seatrack.operators import enrich as E
+from seatrack.operators import harbours as H
+from seatrack.operators import history as HI
 from seatrack.operators import messages as M
 from seatrack.operators import port_calls as PC
 from seatrack.operators import positions as P
 from seatrack.operators import quarantine as Q
+from seatrack.operators import speeds as S
+from seatrack.operators import tracks as T
 from seatrack.operators import trajectories as TR
 from seatrack.operators import vessels as V
 from seatrack.schema import REPORT_COLUMNS
@@ -258,7 +265,7 @@ def destination_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def port_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Spans in which a vessel is moored or at anchor near one position."""
-    return PC.calls(_timed(spark, folder)).drop("sailed_km")
+    return PC.calls(_timed(spark, folder)).drop("sailed_km", "file_name", "line_no")
 
 
 def voyages(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +273,46 @@ def voyages(spark: SparkSession, folder: str) -> DataFrame:
     return PC.voyages(PC.calls(_timed(spark, folder)))
 
 
+def harbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Harbours and anchorages, found from where ships stop."""
+    return H.harbours(stored(PC.calls(_timed(spark, folder)), "port-calls"))
+
+
+def harbour_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Voyages between each two harbours and how long they usually take."""
+    return H.harbour_traffic(stored(PC.calls(_timed(spark, folder)), "port-calls"))
+
+
+def eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far crews' typed arrival times are off, by hours left before the arrival."""
+    timed = _timed(spark, folder)
+    return A.eta_accuracy(timed, PC.calls(timed))
+
+
+def mmsi_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks that one ship could have sailed, of each MMSI. Every report's track is written to a work folder."""
+    return T.track_summary(stored(T.assign_tracks(_timed(spark, folder)), "tracks"))
+
+
+def simplified_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports from which all positions can be estimated to within 100 metres."""
+    return T.simplify_tracks(_timed(spark, folder))
+
+
+def usual_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow, usual and fast speeds in each sea area and hour of the day, from each archive's summary."""
+    path = new_work_dir(spark, "speeds")
+    S.add_summaries(_timed(spark, folder), path)
+    return S.usual_speeds(spark, path)
+
+
+def area_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports from the Danish straits in three days, from a history of all reports."""
+    path = new_work_dir(spark, "history")
+    HI.add_to_history(_timed(spark, folder), path)
+    return HI.area_reports(spark, path, (55, 56), (10, 12), dt.datetime(2024, 3, 28), dt.datetime(2024, 3, 31))
+
+
 def latest_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Where each vessel was last seen, with its name, ship type and country."""
     seen = P.latest_positions(_timed(spark, folder), read_prior_tracks(spark, folder))
