@@ -3,7 +3,8 @@ whole corpus does.
 
 The counts of a large corpus fit into no single task. So the documents are stored in blocks, each
 block asks for the counts of its distinct words and pairs of words, one task for each range of
-hashes adds up what all blocks have, and the sums go back to the blocks.
+hashes adds up what all blocks have, and the sums go back to the blocks. Most pairs are in one block only,
+which knows their counts itself.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from seatrack.llm.text import Words, blocks, words_of
 from seatrack.session import new_work_dir
 
 #: Bytes of text in a block, and bytes of text for each range of hashes.
-BLOCK, RANGE = 3 << 20, 8 << 20
+BLOCK, RANGE = 3 << 20, 4 << 20
 #: Up to so many target ids are sent to every task; more are joined by a shuffle.
 SENT_IDS = 5_000_000
 
 _STORED = "block long, bytes long, ids array<long>, wanted array<boolean>, texts array<string>"
 _ASKED = "block long, part int, keys binary, counts binary"
-_ANSWERED = "block long, part int, counts binary, vocabulary long, n long, n_target long"
+_ANSWERED = "block long, part int, n_keys long, shared binary, counts binary, vocabulary long, n long, n_target long"
 _SCORED = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -98,8 +99,9 @@ def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBat
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """The sums over all blocks for each block's keys in one range of hashes, with the number of
-    distinct words in the range and of their occurrences, which the first row has."""
+    """The sums over all blocks for each block's keys in one range of hashes, if another block has the
+    key too; a bit for each key says so. With the number of distinct words in the range and of their
+    occurrences, which the first row has."""
     keys = [_numbers(x.as_py()) for x in asked.column("keys")]
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     counts = [_numbers(x.as_py()).reshape(2, -1) for x in asked.column("counts")]
@@ -107,12 +109,15 @@ def _answer(asked: pa.Table) -> pa.Table:
     ends = np.cumsum([0, *map(len, keys)])
     for start, end, count in zip(ends, ends[1:], counts):
         sums[:, places[start:end]] += count  # a block has each key once
+    others = np.bincount(places, minlength=len(distinct)) > 1
     is_word, rest = distinct & 1 == 1, [0] * (len(keys) - 1)
     totals = [int(is_word.sum()), *sums[:, is_word].sum(1).tolist()]
-    answers = [_planes(sums[:, places[a:b]].ravel()) for a, b in zip(ends, ends[1:])]
-    columns = [asked.column("block"), asked.column("part"), pa.array(answers, pa.binary())]
+    shared = [others[places[a:b]] for a, b in zip(ends, ends[1:])]
+    answers = [_planes(sums[:, places[a:b][mask]].ravel()) for a, b, mask in zip(ends, ends[1:], shared)]
+    columns = [asked.column("block"), asked.column("part"), pa.array(map(len, shared), pa.int64())]
+    columns += [pa.array(x, pa.binary()) for x in ([np.packbits(mask).tobytes() for mask in shared], answers)]
     columns += [pa.array([x, *rest], pa.int64()) for x in totals]
-    return pa.table(columns, ["block", "part", "counts", "vocabulary", "n", "n_target"])
+    return pa.table(columns, ["block", "part", "n_keys", "shared", "counts", "vocabulary", "n", "n_target"])
 
 
 def word_losses(keys: Keys, counts: np.ndarray, total: int, vocabulary: int, smoothing: float = 4.0) -> np.ndarray:
@@ -166,8 +171,12 @@ def score_documents(
         background = target = np.zeros(len(n))
         if len(row):
             keys = Keys(words)
-            by_part = answered.sort_by("part").column("counts")
-            counts = np.concatenate([_numbers(x.as_py()).reshape(2, -1) for x in by_part], 1)
+            wanted = block.column("wanted").combine_chunks().values.to_numpy(zero_copy_only=False)
+            counts = np.stack([keys.counts(np.ones(len(row), bool)), keys.counts(wanted[row])])
+            answers = answered.sort_by("part").select(["n_keys", "shared", "counts"]).to_pylist()
+            shared = [np.unpackbits(np.frombuffer(x["shared"], np.uint8), count=x["n_keys"]) for x in answers]
+            sums = [_numbers(x["counts"]).reshape(2, -1) for x in answers]
+            counts[:, np.concatenate(shared).astype(bool)] = np.concatenate(sums, 1)
             background, target = (
                 np.bincount(row, word_losses(keys, count, total, vocabulary), len(n)) / np.maximum(n, 1)
                 for count, total in zip(counts, totals)
@@ -175,5 +184,5 @@ def score_documents(
         columns = [ids, *map(pa.array, (n, target, background, target - background))]
         return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    texts = stored.select("block", "ids", "texts").groupBy("block")
-    return texts.cogroup(answers.select("block", "part", "counts").groupBy("block")).applyInArrow(score, _SCORED)
+    texts = stored.select("block", "ids", "wanted", "texts").groupBy("block")
+    return texts.cogroup(answers.select("block", "part", "n_keys", "shared", "counts").groupBy("block")).applyInArrow(score, _SCORED)
