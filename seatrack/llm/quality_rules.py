@@ -208,10 +208,12 @@ def keep_good(
     share_of_labels = 1 + good.count() // LABELLED
     good = good.where(F.pmod(F.xxhash64("__good"), F.lit(share_of_labels)) == 0)
     counts = [c.alias(n) for n, c in text_statistics(F.col(text)).items()]
-    # With a row number in between, Spark doesn't count anew for every rule of the filter after it.
+    # A filter that also asks for a row number stays after the counting. Otherwise Spark would move it
+    # below, and count anew for every rule.
     counts.append(F.monotonically_increasing_id().alias("row"))
+    counted_once = F.col("row") >= 0
     labelled = docs.join(F.broadcast(good), docs[doc_id] == good["__good"], "left_semi")
-    holdout = labelled.select(F.col(stratum).alias("stratum"), *counts).where(~base_failed())
+    holdout = labelled.select(F.col(stratum).alias("stratum"), *counts).where(~base_failed() & counted_once)
     cutoffs = safe_cutoffs(holdout, "stratum", max_rejected)
     counted = docs.select(F.struct("*").alias("document"), F.col(stratum).alias("stratum"), *counts)
-    return judge(counted, cutoffs, "stratum").where("kept").select("document.*")
+    return judge(counted, cutoffs, "stratum").where(F.col("kept") & counted_once).select("document.*")
