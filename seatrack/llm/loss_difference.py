@@ -1,10 +1,10 @@
 """Score documents by how much better a model of wanted text predicts them than a model of the
 whole corpus does.
 
-The counts of a large corpus fit into no single task. So the documents are stored in blocks, each
-block asks for the counts of its distinct words and pairs of words, one task for each range of
-hashes adds up what all blocks have, and the sums go back to the blocks. Most pairs are in one block only,
-which knows their counts itself.
+The counts of a large corpus fit into no single task. So each task adds up the words and pairs of
+words of a group of documents and asks for their counts in all groups, one task for each range of hashes adds
+those up, and the sums go back to the groups. Many pairs are in one group only, which knows their
+counts itself.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from seatrack.llm.text import Words, blocks, words_of
 from seatrack.session import new_work_dir
 
-#: Bytes of text in a block, and bytes of text for each range of hashes.
-BLOCK, RANGE = 3 << 20, 4 << 20
+#: Bytes of text that are cut into words at once, that make a group, and for each range of hashes.
+BLOCK, GROUP, RANGE = 2 << 20, 12 << 20, 4 << 20
 #: Up to so many target ids are sent to every task; more are joined by a shuffle.
 SENT_IDS = 5_000_000
 
-_STORED = "block long, bytes long, ids array<long>, wanted array<boolean>, texts array<string>"
-_ASKED = "block long, part int, keys binary, counts binary"
-_ANSWERED = "block long, part int, n_keys long, shared binary, counts binary, vocabulary long, n long, n_target long"
+_ASKED = {"part": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+_STORED = "group long, doc_id long, wanted boolean, text string, part long, keys binary, counts binary"
+_ANSWERED = "group long, part long, n_keys long, shared binary, counts binary, vocabulary long, n long, n_target long"
 _SCORED = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -42,13 +42,14 @@ def _numbers(planes: bytes) -> np.ndarray:
 
 
 class Keys:
-    """The distinct words and pairs of a block as sorted 64-bit hashes, odd for words.
+    """The distinct words and pairs of some texts as sorted 64-bit hashes, odd for words.
 
     ``word`` has each word's place in them, and ``pair`` that of each word with the one before it.
-    The first word of a text is in no pair; ``later`` are the numbers of the others.
+    The first word of a text is in no pair; ``later`` are the numbers of the others. ``counts`` tells
+    how often each key occurs in all texts, and in those that are ``wanted``.
     """
 
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, wanted: np.ndarray):
         now = words.hashes()
         first = np.zeros(len(now) + 1, bool)
         first[words.bounds] = True
@@ -57,67 +58,83 @@ class Keys:
         mixed ^= mixed >> np.uint64(31)
         pairs = mixed * np.uint64(0x9E3779B97F4A7C15) & ~np.uint64(1)
         self.sorted, places = np.unique(np.concatenate([now | np.uint64(1), pairs]), return_inverse=True)
+        places = places.astype(np.int32)
         self.word, self.pair = places[: len(now)], places[len(now) :]
+        chosen = wanted[words.text_of()]
+        chosen = places[np.concatenate([chosen, chosen[self.later]])]
+        self.counts = np.stack([np.bincount(x, minlength=len(self.sorted)).astype(np.int32) for x in (places, chosen)])
+
+
+def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, Keys]:
+    """Where the words of each text of a batch begin and end, and their keys."""
+    words = words_of(batch.column("text"))
+    return words.bounds, Keys(words, batch.column("wanted").to_numpy(zero_copy_only=False))
+
+
+def add_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of several sorted lists of distinct keys, and the sums of their counts."""
+    every = np.unique(np.concatenate([keys for keys, _ in counted]))
+    sums = np.zeros((len(counted[0][1]), len(every)), np.int64)
+    for keys, counts in counted:
+        sums[:, np.searchsorted(every, keys)] += counts
+    return every, sums
+
+
+def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """The documents with the number of their group, and a row with the keys and counts of each group in
+    each of the 2 ** ``bits`` ranges of hashes that it has keys in."""
+    group, size, counted, schema = TaskContext.get().partitionId() << 32, 0, [], None
+
+    def question() -> pa.RecordBatch:
+        keys, counts = add_up(counted)
+        parts = keys >> np.uint64(1) >> np.uint64(63 - bits)
+        starts = np.flatnonzero(np.diff(parts, prepend=~parts[:1]))
+        cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
+        columns = {
+            "group": pa.array([group] * len(cuts), pa.int64()),
+            "part": pa.array(parts[starts].astype(np.int64)),
+            "keys": pa.array([_planes(keys[a:b].view(np.int64)) for a, b in cuts], pa.binary()),
+            "counts": pa.array([_planes(counts[:, a:b].ravel()) for a, b in cuts], pa.binary()),
+        }
+        return pa.RecordBatch.from_arrays([columns.get(x.name, pa.nulls(len(cuts), x.type)) for x in schema], schema=schema)
 
-    def counts(self, chosen: np.ndarray) -> np.ndarray:
-        """How often each key occurs in the words where ``chosen`` holds."""
-        places = np.concatenate([self.word[chosen], self.pair[chosen[self.later]]])
-        return np.bincount(places, minlength=len(self.sorted))
-
-
-def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of documents."""
-    block = TaskContext.get().partitionId() << 32
     for batch in blocks(batches, "text", BLOCK):
-        texts = batch.column("text").fill_null("")
-        size = pa.compute.sum(pa.compute.binary_length(texts)).as_py()
-        ends = pa.array([0, len(batch)], pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, x) for x in (batch.column("doc_id"), batch.column("wanted"), texts)]
-        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([size], pa.int64()), *lists], ["block", "bytes", "ids", "wanted", "texts"])
-        block += 1
-
-
-def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Each block's keys, and how often it has them in all and in target documents."""
-    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
-    for batch in batches:
-        for row in range(len(batch)):
-            words = words_of(batch.column("texts")[row].values)
-            if not len(words.codes):
-                continue
-            keys, wanted = Keys(words), batch.column("wanted")[row].values.to_numpy(zero_copy_only=False)
-            counts = np.stack([keys.counts(np.ones(len(words.codes), bool)), keys.counts(wanted[words.text_of()])])
-            cuts = [0, *np.searchsorted(keys.sorted, edges).tolist(), len(keys.sorted)]
-            held = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            columns = {
-                "block": pa.array([batch.column("block")[row].as_py()] * len(held), pa.int64()),
-                "part": pa.array([k for k, _, _ in held], pa.int32()),
-                "keys": pa.array([_planes(keys.sorted[a:b].view(np.int64)) for _, a, b in held], pa.binary()),
-                "counts": pa.array([_planes(counts[:, a:b].ravel()) for _, a, b in held], pa.binary()),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+        columns = {"group": pa.array([group] * len(batch), pa.int64())}
+        columns |= {name: batch.column(name) for name in ("doc_id", "wanted", "text")}
+        columns |= {name: pa.nulls(len(batch), kind) for name, kind in _ASKED.items()}
+        schema = schema or pa.schema([(name, column.type) for name, column in columns.items()])
+        yield pa.RecordBatch.from_arrays(list(columns.values()), schema=schema)
+        _, keys = keys_of(batch)
+        if len(keys.sorted):
+            counted.append((keys.sorted, keys.counts))
+        size += batch.column("text").nbytes
+        if size >= GROUP:
+            if counted:
+                yield question()
+            group, size, counted = group + 1, 0, []
+    if counted:
+        yield question()
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """The sums over all blocks for each block's keys in one range of hashes, if another block has the
+    """The sums over all groups for each group's keys in one range of hashes, if another group has the
     key too; a bit for each key says so. With the number of distinct words in the range and of their
     occurrences, which the first row has."""
-    keys = [_numbers(x.as_py()) for x in asked.column("keys")]
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    keys = [_numbers(x.as_py()).view(np.uint64) for x in asked.column("keys")]
     counts = [_numbers(x.as_py()).reshape(2, -1) for x in asked.column("counts")]
-    sums = np.zeros((2, len(distinct)), np.int64)
-    ends = np.cumsum([0, *map(len, keys)])
-    for start, end, count in zip(ends, ends[1:], counts):
-        sums[:, places[start:end]] += count  # a block has each key once
-    others = np.bincount(places, minlength=len(distinct)) > 1
-    is_word, rest = distinct & 1 == 1, [0] * (len(keys) - 1)
-    totals = [int(is_word.sum()), *sums[:, is_word].sum(1).tolist()]
-    shared = [others[places[a:b]] for a, b in zip(ends, ends[1:])]
-    answers = [_planes(sums[:, places[a:b][mask]].ravel()) for a, b, mask in zip(ends, ends[1:], shared)]
-    columns = [asked.column("block"), asked.column("part"), pa.array(map(len, shared), pa.int64())]
-    columns += [pa.array(x, pa.binary()) for x in ([np.packbits(mask).tobytes() for mask in shared], answers)]
+    distinct, sums = add_up([(k, np.vstack([c, np.ones_like(c[:1])])) for k, c in zip(keys, counts)])
+    is_word, rest = distinct & np.uint64(1) == 1, [0] * (len(keys) - 1)
+    totals = [int(is_word.sum()), *sums[:2, is_word].sum(1).tolist()]
+    shared, answers = [], []
+    for asked_keys in keys:
+        places = np.searchsorted(distinct, asked_keys)
+        others = sums[2, places] > 1
+        shared.append(np.packbits(others).tobytes())
+        answers.append(_planes(sums[:2, places[others]].ravel()))
+    columns = [asked.column("group"), asked.column("part"), pa.array(map(len, keys), pa.int64())]
+    columns += [pa.array(x, pa.binary()) for x in (shared, answers)]
     columns += [pa.array([x, *rest], pa.int64()) for x in totals]
-    return pa.table(columns, ["block", "part", "n_keys", "shared", "counts", "vocabulary", "n", "n_target"])
+    return pa.table(columns, ["group", "part", "n_keys", "shared", "counts", "vocabulary", "n", "n_target"])
 
 
 def word_losses(keys: Keys, counts: np.ndarray, total: int, vocabulary: int, smoothing: float = 4.0) -> np.ndarray:
@@ -144,7 +161,7 @@ def score_documents(
     exact counts over one vocabulary, all words of ``docs``, and with the same smoothing, so their
     losses can be compared token by token. A null or empty text has no tokens and scores 0;
     repeated rows are scored alike; without targets the target model knows nothing and gives
-    every word the same chance. The documents are stored once in a work folder.
+    every word the same chance. The documents are stored once in a work folder, with their counts.
     """
     spark = docs.sparkSession
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -153,36 +170,40 @@ def score_documents(
     if chosen.count() <= SENT_IDS:
         chosen = F.broadcast(chosen)
     flagged = named.join(chosen, "doc_id", "left").select("doc_id", "text", F.col("found").isNotNull().alias("wanted"))
-    path = new_work_dir(spark, "scored-blocks")
-    flagged.mapInArrow(_store, _STORED).write.parquet(path)
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(62, (size // RANGE).bit_length())
+    path = new_work_dir(spark, "scored-texts")
+    flagged.mapInArrow(lambda x: _ask(x, bits), _STORED).write.parquet(path)
     stored = spark.read.parquet(path)
+    texts = stored.where("part IS NULL").select("group", "doc_id", "wanted", "text")
+    asked = stored.where("part IS NOT NULL").select("group", "part", "keys", "counts")
 
-    parts = 1 + (stored.agg(F.sum("bytes")).first()[0] or 0) // RANGE
-    asked = stored.select("block", "wanted", "texts").mapInArrow(lambda x: _ask(x, parts), _ASKED)
     path = new_work_dir(spark, "word-counts")
-    asked.repartition(parts, "part").groupBy("part").applyInArrow(_answer, _ANSWERED).write.parquet(path)
+    asked.groupBy("part").applyInArrow(_answer, _ANSWERED).write.parquet(path)
     answers = spark.read.parquet(path)
     vocabulary, *totals = (x or 0 for x in answers.agg(F.sum("vocabulary"), F.sum("n"), F.sum("n_target")).first())
 
-    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        ids, texts = (block.column(name).combine_chunks().values for name in ("ids", "texts"))
-        words = words_of(texts)
-        n, row = np.diff(words.bounds), words.text_of()
-        background = target = np.zeros(len(n))
-        if len(row):
-            keys = Keys(words)
-            wanted = block.column("wanted").combine_chunks().values.to_numpy(zero_copy_only=False)
-            counts = np.stack([keys.counts(np.ones(len(row), bool)), keys.counts(wanted[row])])
-            answers = answered.sort_by("part").select(["n_keys", "shared", "counts"]).to_pylist()
-            shared = [np.unpackbits(np.frombuffer(x["shared"], np.uint8), count=x["n_keys"]) for x in answers]
-            sums = [_numbers(x["counts"]).reshape(2, -1) for x in answers]
-            counts[:, np.concatenate(shared).astype(bool)] = np.concatenate(sums, 1)
+    def score(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        held = [(batch.column("doc_id"), *keys_of(batch)) for batch in blocks(texts.to_batches(), "text", BLOCK)]
+        every, sums = add_up([(keys.sorted, keys.counts) for _, _, keys in held])
+        if len(every):
+            answers = answered.sort_by("part")
+            sizes = answers.column("n_keys").to_pylist()
+            shared = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n) for x, n in zip(answers.column("shared"), sizes)]
+            found = [_numbers(x.as_py()).reshape(2, -1) for x in answers.column("counts")]
+            sums[:, np.concatenate(shared).astype(bool)] = np.concatenate(found, 1)
+        scored = []
+        for ids, bounds, keys in held:
+            n, counts = np.diff(bounds), sums[:, np.searchsorted(every, keys.sorted)]
+            row = np.repeat(np.arange(len(n)), n)
             background, target = (
                 np.bincount(row, word_losses(keys, count, total, vocabulary), len(n)) / np.maximum(n, 1)
+                if len(row) else np.zeros(len(n))
                 for count, total in zip(counts, totals)
             )
-        columns = [ids, *map(pa.array, (n, target, background, target - background))]
-        return pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+            columns = [ids, *map(pa.array, (n, target, background, target - background))]
+            scored.append(pa.table(columns, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"]))
+        return pa.concat_tables(scored)
 
-    texts = stored.select("block", "ids", "wanted", "texts").groupBy("block")
-    return texts.cogroup(answers.select("block", "part", "n_keys", "shared", "counts").groupBy("block")).applyInArrow(score, _SCORED)
+    answers = answers.select("group", "part", "n_keys", "shared", "counts")
+    return texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(score, _SCORED)
