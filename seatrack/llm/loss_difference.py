@@ -21,7 +21,10 @@ from seatrack.llm.text import Words, blocks, words_of
 from seatrack.session import new_work_dir
 
 #: Bytes of text that are cut into words at once, that make a group, and for each range of hashes.
-BLOCK, GROUP, RANGE = 2 << 20, 12 << 20, 4 << 20
+BLOCK, GROUP, RANGE = 1 << 20, 12 << 20, 4 << 20
+#: Bits of a word's or pair's hash. Of a billion different ones, four in a million share a hash, and so their
+#: counts, with another.
+HASH_BITS = 48
 #: Up to so many target ids are sent to every task; more are joined by a shuffle.
 SENT_IDS = 5_000_000
 
@@ -41,8 +44,17 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps from each to the next."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked(planes: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(planes).view(np.uint64))
+
+
 class Keys:
-    """The distinct words and pairs of some texts as sorted 64-bit hashes, odd for words.
+    """The distinct words and pairs of some texts as sorted hashes, odd for words.
 
     ``word`` has each word's place in them, and ``pair`` that of each word with the one before it.
     The first word of a text is in no pair; ``later`` are the numbers of the others. ``counts`` tells
@@ -56,8 +68,9 @@ class Keys:
         self.later = np.flatnonzero(~first[:-1])
         mixed = (now[self.later - 1] * np.uint64(0xBF58476D1CE4E5B9) ^ now[self.later]) * np.uint64(0x94D049BB133111EB)
         mixed ^= mixed >> np.uint64(31)
-        pairs = mixed * np.uint64(0x9E3779B97F4A7C15) & ~np.uint64(1)
-        self.sorted, places = np.unique(np.concatenate([now | np.uint64(1), pairs]), return_inverse=True)
+        hashes = np.concatenate([now, mixed * np.uint64(0x9E3779B97F4A7C15)]) >> np.uint64(65 - HASH_BITS) << np.uint64(1)
+        hashes[: len(now)] |= np.uint64(1)
+        self.sorted, places = np.unique(hashes, return_inverse=True)
         places = places.astype(np.int32)
         self.word, self.pair = places[: len(now)], places[len(now) :]
         chosen = wanted[words.text_of()]
@@ -87,13 +100,13 @@ def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatc
 
     def question() -> pa.RecordBatch:
         keys, counts = add_up(counted)
-        parts = keys >> np.uint64(1) >> np.uint64(63 - bits)
+        parts = keys >> np.uint64(HASH_BITS - bits)
         starts = np.flatnonzero(np.diff(parts, prepend=~parts[:1]))
         cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
         columns = {
             "group": pa.array([group] * len(cuts), pa.int64()),
             "part": pa.array(parts[starts].astype(np.int64)),
-            "keys": pa.array([_planes(keys[a:b].view(np.int64)) for a, b in cuts], pa.binary()),
+            "keys": pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
             "counts": pa.array([_planes(counts[:, a:b].ravel()) for a, b in cuts], pa.binary()),
         }
         return pa.RecordBatch.from_arrays([columns.get(x.name, pa.nulls(len(cuts), x.type)) for x in schema], schema=schema)
@@ -120,7 +133,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     """The sums over all groups for each group's keys in one range of hashes, if another group has the
     key too; a bit for each key says so. With the number of distinct words in the range and of their
     occurrences, which the first row has."""
-    keys = [_numbers(x.as_py()).view(np.uint64) for x in asked.column("keys")]
+    keys = [_unpacked(x.as_py()) for x in asked.column("keys")]
     counts = [_numbers(x.as_py()).reshape(2, -1) for x in asked.column("counts")]
     distinct, sums = add_up([(k, np.vstack([c, np.ones_like(c[:1])])) for k, c in zip(keys, counts)])
     is_word, rest = distinct & np.uint64(1) == 1, [0] * (len(keys) - 1)
@@ -171,15 +184,15 @@ def score_documents(
         chosen = F.broadcast(chosen)
     flagged = named.join(chosen, "doc_id", "left").select("doc_id", "text", F.col("found").isNotNull().alias("wanted"))
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(62, (size // RANGE).bit_length())
+    bits = min(HASH_BITS - 1, (size // RANGE).bit_length())
     path = new_work_dir(spark, "scored-texts")
-    flagged.mapInArrow(lambda x: _ask(x, bits), _STORED).write.parquet(path)
+    flagged.mapInArrow(lambda x: _ask(x, bits), _STORED).write.parquet(path, compression="zstd")
     stored = spark.read.parquet(path)
     texts = stored.where("part IS NULL").select("group", "doc_id", "wanted", "text")
     asked = stored.where("part IS NOT NULL").select("group", "part", "keys", "counts")
 
     path = new_work_dir(spark, "word-counts")
-    asked.groupBy("part").applyInArrow(_answer, _ANSWERED).write.parquet(path)
+    asked.groupBy("part").applyInArrow(_answer, _ANSWERED).write.parquet(path, compression="zstd")
     answers = spark.read.parquet(path)
     vocabulary, *totals = (x or 0 for x in answers.agg(F.sum("vocabulary"), F.sum("n"), F.sum("n_target")).first())
 
