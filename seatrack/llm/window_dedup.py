@@ -106,11 +106,11 @@ def repeated_windows(docs: DataFrame, size: int, doc_id: str = "doc_id", text: s
     and only the windows it takes for repeated are grouped, by 96-bit hashes. A fuller sketch
     lets more windows through and changes no result. Windows in up to 65,534 documents meet
     in one task; the first document of a more frequent one is combined before the shuffle and
-    joined back, so that it doesn't fill a task.
+    joined back, so that it doesn't fill a task. Texts are only searched for those if the sketch has any.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    spark = docs.sparkSession
-    sketch = spark.sparkContext.broadcast(merged_sketch(named.select("text"), size))
+    sketches = merged_sketch(named.select("text"), size)
+    sketch = docs.sparkSession.sparkContext.broadcast(sketches)
 
     def candidates(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -133,9 +133,11 @@ def repeated_windows(docs: DataFrame, size: int, doc_id: str = "doc_id", text: s
     rare, frequent = (
         named.mapInArrow(lambda x, f=f: candidates(x, f), "h1 long, h2 int, doc_id long, start int") for f in (False, True)
     )
-    rare = rare.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("h1", "h2")))
-    frequent = frequent.join(frequent.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc")), ["h1", "h2"])
-    later = rare.unionByName(frequent).where("doc_id > first_doc")
+    found = rare.withColumn("first_doc", F.min("doc_id").over(Window.partitionBy("h1", "h2")))
+    if sketches[1].any():
+        firsts = frequent.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"))
+        found = found.unionByName(frequent.join(firsts, ["h1", "h2"]))
+    later = found.where("doc_id > first_doc")
     return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 

@@ -6,11 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seatrack.operators.components import connected_components
 from seatrack.llm.line_dedup import drop_repeated_lines
 from seatrack.llm.simhash import connect_close, simhash_groups
-from seatrack.llm.window_dedup import drop_repeated_windows
+from seatrack.llm.window_dedup import FREQUENT, drop_repeated_windows
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, component_id string, n_lines string"
@@ -107,3 +108,11 @@ def test_a_very_frequent_passage_is_removed_like_others(spark):
     docs = spark.range(70_000).selectExpr("id AS doc_id", f"concat('own', id, ' {passage} end', id) AS text")
     result = drop_repeated_windows(docs).select("doc_id", "n_removed").distinct()
     assert {(r.doc_id > 0, r.n_removed) for r in result.collect()} == {(False, 0), (True, 15)}
+
+
+def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
+    passage = " ".join(f"w{k}" for k in range(13))
+    n = FREQUENT + 100
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.col("id").cast("string"), F.lit(f" {passage}")).alias("text"))
+    left = drop_repeated_windows(docs).groupBy("n_removed").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).collect()
+    assert {(x.n_removed, x.n, x.first) for x in left} == {(0, 1, 0), (13, n - 1, 1)}
