@@ -7,8 +7,8 @@ whatever reports without one lie between them, on a sphere of radius 6371.0088 k
 Earth radius). A leg from one day into the next counts for neither. Time under way is the
 sum of the gaps after reports whose navigational status starts with ``Under way``.
 
-The window runs per (mmsi, day), so a station that reports without pause is still split into
-one group per day.
+Reports are followed within each hour first, and a day's hours are joined by their first and last
+reports, so that no task sorts the whole day of a station that reports without pause.
 """
 
 from __future__ import annotations
@@ -36,47 +36,61 @@ def great_circle_km(
     return 2 * radius_km * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
+def _leg_km(before: Column, here: Column) -> Column:
+    """Distance between two positions; null if one of them is."""
+    km = great_circle_km(before["latitude"], before["longitude"], here["latitude"], here["longitude"])
+    return F.when(before.isNotNull() & here.isNotNull(), km)
+
+
+def _under_way_s(before: Column, here: Column) -> Column:
+    """Seconds between two reports if the first one was sent under way."""
+    return F.when(before["under_way"], epoch_seconds(here["timestamp"]) - epoch_seconds(before["timestamp"]))
+
+
 def daily_activity(timed: DataFrame) -> DataFrame:
     """mmsi, day, reports, first_time, last_time, distance_km, hours_under_way."""
+    under_way = F.coalesce(F.col("nav_status").startswith("Under way"), F.lit(False)).alias("under_way")
+    order = ["timestamp", "file_name", "line_no"]
     rows = timed.select(
         "mmsi",
         F.to_date("timestamp").alias("day"),
-        "timestamp",
-        "file_name",
-        "line_no",
-        "latitude",
-        "longitude",
-        F.coalesce(F.col("nav_status").startswith("Under way"), F.lit(False)).alias("under_way"),
-    )
-    w = Window.partitionBy("mmsi", "day").orderBy("timestamp", "file_name", "line_no")
-    position = F.when(_valid(F.col("latitude"), F.col("longitude")), F.struct("latitude", "longitude"))
-    before = F.last(position, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    prev_ts, prev_under_way = F.lag("timestamp").over(w), F.lag("under_way").over(w)
-    steps = rows.select(
-        "mmsi",
-        "day",
-        "timestamp",
+        F.hour("timestamp").alias("hour"),
+        F.struct(*order, under_way).alias("report"),
         F.when(
-            before.isNotNull() & position.isNotNull(),
-            great_circle_km(before["latitude"], before["longitude"], F.col("latitude"), F.col("longitude")),
-        ).alias("km"),
-        F.when(prev_under_way, epoch_seconds(F.col("timestamp")) - epoch_seconds(prev_ts)).alias(
-            "under_way_s"
-        ),
+            _valid(F.col("latitude"), F.col("longitude")), F.struct(*order, "latitude", "longitude")
+        ).alias("position"),
     )
-    out = steps.groupBy("mmsi", "day").agg(
+    report, position = F.col("report"), F.col("position")
+    w = Window.partitionBy("mmsi", "day", "hour").orderBy("report")
+    before = F.last("position", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    steps = rows.withColumns(
+        {"km": _leg_km(before, position), "under_way_s": _under_way_s(F.lag("report").over(w), report)}
+    )
+    hours = steps.groupBy("mmsi", "day", "hour").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.coalesce(F.sum("km"), F.lit(0.0)).alias("km"),
-        F.coalesce(F.sum("under_way_s"), F.lit(0.0)).alias("under_way_s"),
+        F.min("report").alias("first"),
+        F.max("report").alias("last"),
+        F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
+        F.sum("km").alias("km"),
+        F.sum("under_way_s").alias("under_way_s"),
     )
-    return out.select(
-        "mmsi",
-        "day",
-        "reports",
-        "first_time",
-        "last_time",
-        F.round("km", 3).alias("distance_km"),
-        F.round(F.col("under_way_s") / 3600.0, 3).alias("hours_under_way"),
+    w = Window.partitionBy("mmsi", "day").orderBy("hour")
+    before = F.last("last_position", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    joined = hours.withColumns(
+        {
+            "km_between": _leg_km(before, F.col("first_position")),
+            "s_between": _under_way_s(F.lag("last").over(w), F.col("first")),
+        }
+    )
+
+    def total(*names: str) -> Column:
+        return sum((F.coalesce(F.sum(name), F.lit(0.0)) for name in names), F.lit(0.0))
+
+    return joined.groupBy("mmsi", "day").agg(
+        F.sum("reports").alias("reports"),
+        F.min("first.timestamp").alias("first_time"),
+        F.max("last.timestamp").alias("last_time"),
+        F.round(total("km", "km_between"), 3).alias("distance_km"),
+        F.round(total("under_way_s", "s_between") / 3600.0, 3).alias("hours_under_way"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,28 @@ def test_an_invalid_position_between_two_valid_ones_keeps_the_distance(spark):
         rows, "mmsi long, timestamp timestamp_ntz, file_name string, line_no long, latitude double, longitude double, nav_status string"
     )
     assert math.isclose(daily_activity(timed).first().distance_km, round(haversine(55, 12, 56, 12), 3))
+
+
+def test_a_day_joins_its_hours_over_gaps_and_equal_times(spark):
+    r, rows = random.Random(4), []
+    for line in range(300):
+        time = dt.datetime(2024, 3, 1 + r.randrange(2), r.choice((0, 1, 2, 7, 23)), r.randrange(0, 60, 5))
+        position = r.choice([(r.uniform(50, 60), r.uniform(5, 15)), (91.0, 0.0), (None, None)])
+        rows.append((r.randrange(3), time, "f", line, *position, r.choice(("Under way sailing", "Moored", None))))
+    timed = spark.createDataFrame(
+        rows, "mmsi long, timestamp timestamp_ntz, file_name string, line_no long, latitude double, longitude double, nav_status string"
+    )
+    want = {}
+    for mmsi, time, _, _, lat, lon, status in sorted(rows, key=lambda x: x[:4]):
+        day = want.setdefault((mmsi, time.date()), {"km": 0.0, "s": 0.0, "position": None, "left": None})
+        if day["left"]:
+            day["s"] += (time - day["left"]).total_seconds()
+        day["left"] = time if status == "Under way sailing" else None
+        if lat is not None and lat <= 90:
+            day["km"] += haversine(*day["position"], lat, lon) if day["position"] else 0.0
+            day["position"] = lat, lon
+    got = {(x.mmsi, x.day): x for x in daily_activity(timed).collect()}
+    assert got.keys() == want.keys()
+    for key, day in want.items():
+        assert math.isclose(got[key].distance_km, day["km"], abs_tol=0.001)
+        assert math.isclose(got[key].hours_under_way, day["s"] / 3600, abs_tol=0.001)

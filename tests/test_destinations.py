@@ -32,3 +32,13 @@ def test_changes_of_two_vessels(spark):
         (1, 4, 8, "Nordby", "NORDBY, DK"),
         (2, 1, 9, "Kiel", None),
     ]
+
+
+def test_a_destination_kept_overnight_is_no_change(spark):
+    typed = [(1, "Kiel"), (2, "KIEL"), (2, "Nordby"), (3, "nordby"), (4, None), (5, "Nordby"), (6, "Kiel")]
+    rows = [(1, dt.datetime(2024, 3, day, 12), "f", line, text) for line, (day, text) in enumerate(typed)]
+    timed = spark.createDataFrame(
+        rows, "mmsi long, timestamp timestamp_ntz, file_name string, line_no long, destination string"
+    )
+    got = sorted((r.change_no, r.reported_at.day, r.destination, r.previous_destination) for r in destination_changes(timed).collect())
+    assert got == [(1, 1, "Kiel", None), (2, 2, "Nordby", "Kiel"), (3, 6, "Kiel", "Nordby")]
