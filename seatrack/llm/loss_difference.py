@@ -22,7 +22,7 @@ from seatrack.session import new_work_dir
 
 #: Bytes of text that are cut into words at once, that make a group, and for each range of hashes.
 BLOCK, GROUP, RANGE = 1 << 20, 12 << 20, 4 << 20
-#: Bits of a word's or pair's hash. Of a billion different ones, four in a million share a hash, and so their
+#: Bits of a word's or pair's hash. Of a billion different ones, seven in a million share a hash, and so their
 #: counts, with another.
 HASH_BITS = 48
 #: Up to so many target ids are sent to every task; more are joined by a shuffle.
@@ -171,7 +171,7 @@ def score_documents(
 
     ``target_ids`` (``doc_id``) names documents of the wanted kind, which all train the target
     model; the background model learns from all documents. The two models are bigram models with
-    exact counts over one vocabulary, all words of ``docs``, and with the same smoothing, so their
+    counts of all words and pairs (exact but for shared hashes) over one vocabulary, all words of ``docs``, and with the same smoothing, so their
     losses can be compared token by token. A null or empty text has no tokens and scores 0;
     repeated rows are scored alike; without targets the target model knows nothing and gives
     every word the same chance. The documents are stored once in a work folder, with their counts.
