@@ -170,9 +170,10 @@ def score_documents(
     the target.
 
     ``target_ids`` (``doc_id``) names documents of the wanted kind, which all train the target
-    model; the background model learns from all documents. The two models are bigram models with
-    counts of all words and pairs (exact but for shared hashes) over one vocabulary, all words of ``docs``, and with the same smoothing, so their
-    losses can be compared token by token. A null or empty text has no tokens and scores 0;
+    model; the background model learns from all documents. Both are bigram models with the counts of
+    all words and pairs (exact but for shared hashes), over one vocabulary, all words of ``docs``, and
+    with the same smoothing, so their losses can be compared token by token. A null or empty text has
+    no tokens and scores 0;
     repeated rows are scored alike; without targets the target model knows nothing and gives
     every word the same chance. The documents are stored once in a work folder, with their counts.
     """
