@@ -152,6 +152,14 @@ def test_close_encounters(spark):
     assert all(math.isclose(got[k][0], want[k][0], abs_tol=2e-6) for k in want)
 
 
+def test_encounters_send_no_positions_to_all_tasks(spark):
+    """The rows for all blocks around the positions are many times those that Spark expects."""
+    table = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), "f", 1, 10.0, 10.0, None, "Class A", 9.0)], REPORT)
+    met = P.close_encounters(table)
+    assert met.collect() == []
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_row_is_accounted_for(spark):
     columns = {f.name: F.lit(None).cast(f.dataType) for f in REPORTS_SCHEMA}
     rows = [
