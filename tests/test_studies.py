@@ -174,6 +174,18 @@ def test_thinned_tracks(spark, small, monkeypatch, stretch):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_splitting_a_long_track_makes_no_more_partitions(spark, monkeypatch):
+    """Positions are made up: a station with many stray ones, which are split off one after another."""
+    monkeypatch.setattr(tracks, "STRETCH", 40)
+    start = dt.datetime(2024, 3, 25)
+    rows = [(7, start + dt.timedelta(seconds=n), "f", n, 56.0 + (n % 10 == 5), 10.0) for n in range(100)]
+    schema = "mmsi long, timestamp timestamp_ntz, file_name string, line_no long, latitude double, longitude double"
+    thinned = tracks.simplify_tracks(spark.createDataFrame(rows, schema))
+    assert thinned.rdd.getNumPartitions() < 40
+    stray = {n + k for n in range(5, 100, 10) for k in (-1, 0, 1)}
+    assert sorted((r.timestamp - start).seconds for r in thinned.collect()) == sorted({0, 99} | stray)
+
+
 @pytest.mark.parametrize("at_once", [True, False])
 def test_usual_speeds(spark, tmp_path, every, cleaned, at_once):
     """Summaries of all archives together and of one after another give right speeds."""
