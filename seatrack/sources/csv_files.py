@@ -38,36 +38,32 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
     paths = [paths] if isinstance(paths, str) else paths
     fields = ", ".join(f"_{i} string" for i in range(MOST_COLUMNS))
     options = {"quote": '"', "escape": '"', "emptyValue": "", "maxCharsPerColumn": "-1"}
-    file_name, line = F.col("_metadata.file_name"), F.col("value")
+    line = F.col("value")
     values = F.from_csv(line, fields, options)
     too_wide = F.concat(F.lit(f"more than {MOST_COLUMNS} columns in "), "file_name")
     # Quotes within a quoted text are doubled, so only a text that goes on in the next line has an odd number.
     broken = F.concat(F.lit("line break within quotes in "), "file_name", F.lit(": "), F.left(line, F.lit(200)))
-    rows = (
-        reader.text(paths)
-        .where(F.trim(line) != "")
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            "value",
-            values.alias("v"),
-            # Commas outside of quotes; the parser doesn't tell empty fields at the end from absent ones.
-            (F.regexp_count(F.regexp_replace(line, '"[^"]*"', ""), F.lit(",")) + 1).alias("width"),
-        )
-        .select(
-            "path",
-            "file_name",
-            "split",
-            "id",
-            "width",
-            F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, F.raise_error(broken))
+    bare = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
+    rows = reader.text(paths).where(F.trim(line) != "").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        "value",
+    )
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        """With the fields of each line. Commas outside of quotes give their number: the parser doesn't tell
+        empty fields at the end from absent ones."""
+        width = F.length("bare") - F.length(F.replace("bare", F.lit(","), F.lit(""))) + 1
+        checked = (
+            F.when(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1), F.raise_error(broken))
             .when(F.col("width") > MOST_COLUMNS, F.raise_error(too_wide))
             .otherwise(F.array(*[f"v._{i}" for i in range(MOST_COLUMNS)]))
-            .alias("values"),
         )
-    )
+        fielded = rows.withColumns({"v": values, "bare": bare}).withColumn("width", width)
+        return fielded.withColumn("values", checked).drop("v", "bare", "value")
+
     splits = rows.groupBy("path", "split").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
@@ -89,7 +85,8 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
         F.transform("values", lambda name, i: F.struct(name.alias("name"), i.alias("at"))),
         lambda x: x["name"].isNotNull() & ~x["name"].isin(*HEADER_TO_COLUMN),
     )
-    headers = numbered.where(F.col("line_no") == 0).select(
+    # Only the header lines are parsed for this, not all lines.
+    headers = parsed(numbered.where(F.col("line_no") == 0)).select(
         "path",
         F.when(F.size(absent) == 0, unknown).otherwise(F.raise_error(no_column)).alias("unknown"),
         F.col("width").alias("columns"),
@@ -101,7 +98,7 @@ def scan_csv(spark: SparkSession, paths: str | list[str], glob: str | None = Non
     pairs = F.transform(
         "unknown", lambda x: F.concat(x["name"], F.lit("="), F.coalesce(F.get("values", x["at"]), F.lit("")))
     )
-    data = numbered.where(F.col("line_no") > 0).join(F.broadcast(headers), "path")
+    data = parsed(numbered.where(F.col("line_no") > 0)).join(F.broadcast(headers), "path")
     where = F.concat(F.lit("more fields than columns in "), "file_name", F.lit(" line "), F.col("line_no").cast("string"))
     raw = data.select(
         "file_name",
