@@ -14,40 +14,23 @@ from pyspark.sql import functions as F
 from seatrack.schema import DICTIONARIES
 
 
-def name_batches(cleaned: DataFrame) -> DataFrame:
-    """Distinct (dictionary, name, file_name, chunk) over the three name columns.
+def first_batches(cleaned: DataFrame) -> DataFrame:
+    """Each (dictionary, name) with the earliest batch whose cleaned rows carry it.
 
-    The three columns are stacked with one ``explode`` so a single hash aggregation (combined
-    map-side) serves all dictionaries.
+    The three name columns are stacked with one ``explode``, so one aggregation serves all dictionaries.
+    The first chunk of each file is a plain number, which Spark finds by hashing: a task holds one
+    row a name and file, not its reports. Only those few rows are sorted for the first file.
     """
-    stacked = cleaned.select(
-        "file_name",
-        "chunk",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(d).alias("dictionary"), F.col(c).alias("name"))
-                    for d, c in DICTIONARIES.items()
-                ]
-            )
-        ).alias("entry"),
-    )
-    return (
+    names = [F.struct(F.lit(d).alias("dictionary"), F.col(c).alias("name")) for d, c in DICTIONARIES.items()]
+    stacked = cleaned.select("file_name", "chunk", F.explode(F.array(*names)).alias("entry"))
+    by_file = (
         stacked.select("entry.dictionary", "entry.name", "file_name", "chunk")
         .where(F.col("name").isNotNull())
-        .distinct()
+        .groupBy("dictionary", "name", "file_name")
+        .agg(F.min("chunk").alias("chunk"))
     )
-
-
-def first_batches(cleaned: DataFrame) -> DataFrame:
-    """Each (dictionary, name) with the earliest batch whose cleaned rows carry it."""
     first = F.min(F.struct("file_name", "chunk")).alias("first")
-    return (
-        name_batches(cleaned)
-        .groupBy("dictionary", "name")
-        .agg(first)
-        .select("dictionary", "name", "first.file_name", "first.chunk")
-    )
+    return by_file.groupBy("dictionary", "name").agg(first).select("dictionary", "name", "first.file_name", "first.chunk")
 
 
 def dictionary_additions(cleaned: DataFrame, stored: DataFrame) -> DataFrame:

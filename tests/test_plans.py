@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from seatrack.operators import dictionaries
 from seatrack.plans import jobs
 
 
@@ -47,3 +50,9 @@ def test_dictionaries_keep_their_true_size(spark, small, data_root):
         dictionaries = jobs._dictionaries(spark, folder)
         size = dictionaries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         assert int(str(size)) < 20_000
+
+
+def test_names_are_found_without_sorting_the_reports(spark, small):
+    text = plan_text(dictionaries.first_batches(jobs.valid_reports(spark, small)))
+    # The last one in the text is the first to run.
+    assert re.findall(r"\w+Aggregate", text)[-1] == "HashAggregate"
