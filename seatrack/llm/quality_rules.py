@@ -19,7 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: beforehand and the same for all rules, so the labelled documents only test them.
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01)
 
-#: Labelled good documents from which :func:`keep_good` learns its cutoffs, chosen by a hash of their ids.
+#: :func:`keep_good` sends the ids of up to so many labelled good documents to every task; more are joined
+#: by a shuffle.
 LABELLED = 1_000_000
 
 #: The rules: a share of each document by the statistics of :func:`text_statistics`.
@@ -201,19 +202,22 @@ def keep_good(
 ) -> DataFrame:
     """``docs`` without the rows that :func:`quality_verdicts` would reject.
 
-    The cutoffs come from at most about ``LABELLED`` labelled documents. Then each row is judged where
-    it is read, so whole texts are neither stored nor shuffled.
+    The cutoffs come from all labelled documents. Then each row is judged where it is read, so whole texts
+    are neither stored nor shuffled.
     """
     good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("__good")).distinct()
-    share_of_labels = 1 + good.count() // LABELLED
-    good = good.where(F.pmod(F.xxhash64("__good"), F.lit(share_of_labels)) == 0)
     counts = [c.alias(n) for n, c in text_statistics(F.col(text)).items()]
     # A filter that also asks for a row number stays after the counting. Otherwise Spark would move it
     # below, and count anew for every rule.
     counts.append(F.monotonically_increasing_id().alias("row"))
     counted_once = F.col("row") >= 0
-    labelled = docs.join(F.broadcast(good), docs[doc_id] == good["__good"], "left_semi")
-    holdout = labelled.select(F.col(stratum).alias("stratum"), *counts).where(~base_failed() & counted_once)
+    statistics = [F.col(doc_id).alias("__id"), F.col(stratum).alias("stratum"), *counts]
+    if good.count() <= LABELLED:
+        labelled = docs.join(F.broadcast(good), docs[doc_id] == good["__good"], "left_semi").select(*statistics)
+    else:
+        # Only counts are shuffled, never texts.
+        labelled = docs.select(*statistics).join(good, F.col("__id") == F.col("__good"), "left_semi")
+    holdout = labelled.where(~base_failed() & counted_once)
     cutoffs = safe_cutoffs(holdout, "stratum", max_rejected)
     counted = docs.select(F.struct("*").alias("document"), F.col(stratum).alias("stratum"), *counts)
     return judge(counted, cutoffs, "stratum").where(F.col("kept") & counted_once).select("document.*")

@@ -8,6 +8,7 @@ from math import comb
 import numpy as np
 import pytest
 
+from seatrack.llm import quality_rules
 from seatrack.llm.decontaminate import Letters, drop_contaminated, find_items, passage_edits, unsearched_items
 from seatrack.llm.quality_rules import keep_good, quality_verdicts, tail
 from seatrack.llm.url_filter import build_cascade, filter_urls
@@ -189,3 +190,13 @@ def test_documents_are_kept_by_their_verdicts(spark, small):
     assert result.columns == [*docs.columns, "n_words"]
     assert {r.doc_id for r in result.collect()} == kept and len(kept) < docs.count()
     assert keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_all_labelled_documents_set_the_cutoffs(spark, monkeypatch):
+    texts = [" ".join(f"w{k}x{i}" for i in range(60)) for k in range(400)]
+    texts.append(" ".join("#" * 3 + str(i) for i in range(60)))
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, 1) for k in range(400)], "doc_id long, quality int")
+    for sent in (1_000, 10):
+        monkeypatch.setattr(quality_rules, "LABELLED", sent)
+        assert {r.doc_id for r in keep_good(docs, labels).collect()} == set(range(400))
