@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatrack.llm.text import blocks, words_of
+from seatrack.llm.text import Words, blocks, words_of
 
 #: Words whose ids a task remembers; a full memory is emptied.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Tokens that one packing task places; each task leaves at most a few sequences part-filled.
 TOKENS_PER_TASK = 1 << 26
+#: Marks after a word, which are tokens of their own.
+MARKS = f"[{re.escape(string.punctuation)}]+"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -33,13 +37,14 @@ class Encoder:
     """
 
     #: Texts that only a tokenizer which ignores case and white space encodes word by word.
-    TRIALS = ("Two  words, apart.\n", " don't 1st\tW\u00d6RTER, x2.. (\u00e9t\u00e9.)")
+    TRIALS = ("Two  words, apart.\n", " don't 1st\tW\u00d6RTER, x2.. (\u00e9t\u00e9.)", "Gr\u00fc\u00dfe$$$ aus##, so&-_ [K\u00f6ln]!")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
         self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = all(b"".join(self.words(x.split())) == self.whole(x) for x in self.TRIALS)
+        self.by_word = True
+        self.by_word = self.encode(pa.array(self.TRIALS)) == [self.whole(x) for x in self.TRIALS]
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -49,32 +54,40 @@ class Encoder:
         the tokens begin."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        forms = {x: self._forms(x) for x in words if x not in self.known}
-        new = [x for x in {part for form in forms.values() for part in form} if x not in self.known]
-        groups = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(x) for x in groups], add_special_tokens=False)):
+        new = [x for x in dict.fromkeys(words) if x not in self.known]
+        for group in (new[i : i + 1000] for i in range(0, len(new), 1000)):
+            # One text at a time: the tokenizer's own threads would compete with Spark's other tasks.
+            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
             starts = np.cumsum([0, *[len(x) + 1 for x in group]])
             word = np.searchsorted(starts, [start for start, _ in found.offsets], "right") - 1
             ids, ends = _packed(found.ids), (4 * np.cumsum(np.bincount(word, minlength=len(group)))).tolist()
             self.known.update(zip(group, [ids[start:end] for start, end in zip([0, *ends], ends)]))
-        self.known.update((x, b"".join([self.known[part] for part in form])) for x, form in forms.items())
         return [self.known[x] for x in words]
 
-    @staticmethod
-    def _forms(word: str) -> tuple[str, ...]:
-        """An ASCII word in small letters and without the point or comma after it, as most of these
-        are known. In other words a mark may join a small letter but not its capital."""
-        if not word.isascii():
-            return (word,)
-        word = word.lower()
-        return (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word,)
+    def spellings(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, one after another, and where each word starts and ends in them.
+
+        ASCII words are looked up in small letters, and letters without the marks after them, as most of
+        these are known. In other words a mark may join a small letter but not its capital.
+        """
+        words = pa.compute.if_else(pa.compute.string_is_ascii(words), pa.compute.ascii_lower(words), words)
+        marked = pa.compute.match_substring_regex(words, rf"^\p{{L}}+{MARKS}$")
+        stems = pa.compute.if_else(marked, pa.compute.utf8_rtrim(words, string.punctuation), words).dictionary_encode()
+        marks = pa.compute.replace_substring_regex(words.filter(marked), r"^\p{L}+", "").dictionary_encode()
+        marked = marked.to_numpy(zero_copy_only=False)
+        bounds = np.concatenate([[0], np.cumsum(1 + marked)])
+        parts = np.empty(bounds[-1], np.int64)
+        parts[bounds[:-1]] = stems.indices.to_numpy()
+        parts[bounds[1:][marked] - 1] = len(stems.dictionary) + marks.indices.to_numpy()
+        distinct = pa.concat_arrays([stems.dictionary, marks.dictionary])
+        return Words(parts, distinct, bounds).replace(self.words(distinct.to_numpy(zero_copy_only=False).tolist()))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text; a null one has none."""
         if not self.by_word:
             return [self.whole(x or "") for x in texts.to_pylist()]
         words = words_of(texts)
-        ids, ends = words.replace(self.words(words.spellings.to_pylist()))
+        ids, ends = words.put(*self.spellings(words.spellings))
         data, ends = ids.tobytes(), (4 * ends).tolist()
         encoded = [data[start:end] for start, end in zip(ends, ends[1:])]
         for token in self.added:

@@ -50,11 +50,14 @@ class Words:
     def replace(self, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The texts with each word replaced by its spelling's token ids, and where each text starts
         and ends in them. ``ids`` has unsigned 32-bit numbers for every spelling."""
-        every = np.frombuffer(b"".join(ids), np.uint32)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first, count = (np.cumsum(counts) - counts)[self.codes], counts[self.codes]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return self.put(np.frombuffer(b"".join(ids), np.uint32), np.concatenate([[0], np.cumsum(lengths // 4)]))
+
+    def put(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``replace``; spelling i has the ids from bounds[i] up to bounds[i + 1]."""
+        first, count = bounds[:-1][self.codes], np.diff(bounds)[self.codes]
         ends = np.concatenate([[0], np.cumsum(count)])
-        return every[np.arange(ends[-1]) + np.repeat(first - ends[:-1], count)], ends[self.bounds]
+        return ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], count)], ends[self.bounds]
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
