@@ -62,16 +62,25 @@ def _calls(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     vessel, number, call, before, sailed = None, 0, None, None, 0.0
     for frame in frames:
         ended = []
-        for mmsi, rows in frame.groupby("mmsi", sort=False):
-            if mmsi != vessel:
+        if frame.empty:
+            continue
+        vessels, times, lats, lons, rest, files, lines = (
+            frame[c].to_numpy() for c in ("mmsi", "time", "latitude", "longitude", "rests", "file_name", "line_no")
+        )
+        starts = np.flatnonzero(np.append(True, vessels[1:] != vessels[:-1]))
+        # The way from each report's predecessor to it.
+        from_lat, from_lon = (np.append(x[0], x[:-1]) for x in (lats, lons))
+        from_lat[starts], from_lon[starts] = lats[starts], lons[starts]
+        if vessels[0] == vessel:
+            from_lat[0], from_lon[0] = before
+        ways, before = km_between(from_lat, from_lon, lats, lons), (lats[-1], lons[-1])
+        for first, last in zip(starts, np.append(starts[1:], len(vessels))):
+            if vessels[first] != vessel:
                 if call:
                     ended.append(call)
-                vessel, number, call, before, sailed = mmsi, 0, None, None, 0.0
-            time, lat, lon, rests = (rows[c].to_numpy() for c in ("time", "latitude", "longitude", "rests"))
-            # The way from each report's predecessor to it.
-            from_lat, from_lon = (np.append(x, y[:-1]) for x, y in zip(before or (lat[0], lon[0]), (lat, lon)))
-            way, resting = km_between(from_lat, from_lon, lat, lon), np.flatnonzero(rests)
-            before, at = (lat[-1], lon[-1]), 0
+                vessel, number, call, sailed = vessels[first], 0, None, 0.0
+            time, lat, lon, way, file, line = (x[first:last] for x in (times, lats, lons, ways, files, lines))
+            resting, at = np.flatnonzero(rest[first:last]), 0
             while at < len(time):
                 if not call:
                     k = np.searchsorted(resting, at)
@@ -80,10 +89,10 @@ def _calls(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if start == len(time):
                         break
                     number += 1
-                    call = [mmsi, number, lat[start], lon[start], time[start], time[start], sailed if number > 1 else None]
-                    call += [rows["file_name"].iloc[start], rows["line_no"].iloc[start]]
+                    call = [vessel, number, lat[start], lon[start], time[start], time[start], sailed if number > 1 else None]
+                    call += [file[start], line[start]]
                     at, sailed = start + 1, 0.0
-                end, size = at, 64
+                end, size = at, 16
                 while end < len(time):
                     away = np.flatnonzero(km_between(call[2], call[3], lat[end : end + size], lon[end : end + size]) > RADIUS_KM)
                     if len(away):

@@ -7,6 +7,8 @@ import math
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +185,20 @@ def test_every_row_is_accounted_for(spark):
 
 def test_port_calls_without_rows(spark):
     assert PC.calls(spark.createDataFrame([], REPORT)).collect() == []
+
+
+def test_calls_of_many_vessels_are_found_together(monkeypatch):
+    """Batches may end anywhere, and distances are computed for a batch, not for each vessel."""
+    n, ships = 40, 50
+    k = np.arange(n * ships)
+    reports = pd.DataFrame({"mmsi": k // n, "time": k % n * 60.0, "latitude": 55 + k % n // 10 * 0.1, "longitude": 10.0})
+    reports = reports.assign(rests=k // n % 2 == 0, file_name="a.zip", line_no=k)
+    whole = pd.concat(PC._calls(iter([reports])), ignore_index=True)
+    assert whole.groupby("mmsi").call_no.max().to_dict() == {m: 4 for m in range(0, ships, 2)}
+    parts = PC._calls(reports[i : i + 37] for i in range(0, len(reports), 37))
+    pd.testing.assert_frame_equal(pd.concat([x for x in parts if len(x)], ignore_index=True), whole)
+
+    asked, km_between = [], PC.km_between
+    monkeypatch.setattr(PC, "km_between", lambda *x: asked.append(x) or km_between(*x))
+    list(PC._calls(iter([reports.assign(rests=False)])))
+    assert len(asked) == 1
