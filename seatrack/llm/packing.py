@@ -21,8 +21,9 @@ from seatrack.llm.text import Words, blocks, words_of
 REMEMBERED = 300_000
 #: Tokens that one packing task places; each task leaves at most a few sequences part-filled.
 TOKENS_PER_TASK = 1 << 26
-#: Marks after a word, which are tokens of their own.
-MARKS = f"[{re.escape(string.punctuation)}]+"
+#: A word with marks after it, which are tokens of their own. Its last letter is one that stays a single letter when
+#: a tokenizer changes it: a capital dotted I, say, becomes a letter and a dot, which joins the marks.
+MARKED = rf"^\p{{L}}*[A-Za-z\x{{00c0}}-\x{{00d6}}\x{{00d8}}-\x{{00f6}}\x{{00f8}}-\x{{00ff}}][{re.escape(string.punctuation)}]+$"
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -71,7 +72,7 @@ class Encoder:
         these are known. In other words a mark may join a small letter but not its capital.
         """
         words = pa.compute.if_else(pa.compute.string_is_ascii(words), pa.compute.ascii_lower(words), words)
-        marked = pa.compute.match_substring_regex(words, rf"^\p{{L}}+{MARKS}$")
+        marked = pa.compute.match_substring_regex(words, MARKED)
         stems = pa.compute.if_else(marked, pa.compute.utf8_rtrim(words, string.punctuation), words).dictionary_encode()
         marks = pa.compute.replace_substring_regex(words.filter(marked), r"^\p{L}+", "").dictionary_encode()
         marked = marked.to_numpy(zero_copy_only=False)
