@@ -5,6 +5,7 @@ from __future__ import annotations
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatrack.schema import HEADER_TO_COLUMN
 from seatrack.sources.archives import scan_archives
@@ -39,6 +40,21 @@ def test_archive_binds_by_name_and_keeps_unknown_columns(spark, tmp_path):
     assert rows[0].extra == "Extra note=x"
 
 
+def test_lines_of_one_archive_are_dealt_to_several_tasks(spark, tmp_path):
+    lines = [f"{219000000 + i % 7},01/03/2024 00:00:00,55.5,12.5,PORT {i},,n{REST}" for i in range(1, 100_001)]
+    write_zip(tmp_path / "a.zip", {"a.csv": "\n".join([HEADER, *lines]) + "\n"})
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # the archive is small enough for one task
+    try:
+        rows = scan_archives(spark, str(tmp_path)).select("line_no", "destination", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r.line_no for r in rows) == list(range(1, 100_001))
+    assert all(r.destination == f"PORT {r.line_no}" for r in rows)
+    assert len({r.task for r in rows}) > 1
+
+
 @pytest.mark.parametrize("members", [{}, {"a.csv": HEADER + "\n", "b.csv": HEADER + "\n"}])
 def test_archive_without_exactly_one_file_fails(spark, tmp_path, members):
     write_zip(tmp_path / "bad.zip", members)
