@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatrack.plans import jobs
-from seatrack.plans.load import BadTimeError, bulk_load, load_files, open_store, stored_state, unit_steps
+from seatrack.plans.load import (
+    BadTimeError,
+    bulk_load,
+    load_files,
+    open_store,
+    stored_state,
+    unit_steps,
+)
 from seatrack.schema import REPORTS_SCHEMA, TARGET_TABLES
 from seatrack.session import new_work_dir
 from seatrack.sources.tables import read_country_sheet, read_reports
@@ -137,3 +144,18 @@ def test_an_older_archive_is_appended_to_a_line(spark, small):
         load_files(store, _reports(spark, (name, 1, 219000001, latitude, "Tug")), sheet)
     # The third begins where the second ended, so they share that vertex.
     assert [v.y for v in store.lines().first().trajectory] == [2.0, 1.0]
+
+
+def test_loads_keep_methods_small_enough_to_be_compiled(spark, small, inputs):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "65535")
+    try:
+        store = open_store(spark, new_work_dir(spark, "test-compiled"), stored_state(spark, small))
+        steps = unit_steps(store, *inputs)
+        next(steps)
+        assert int(spark.conf.get(key)) == 8000
+        steps.close()
+        assert spark.conf.get(key) == "65535"
+    finally:
+        spark.conf.set(key, before)
